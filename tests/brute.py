@@ -158,3 +158,166 @@ def device_errors(text):
                 if not is_str(val):
                     errs.add(f"/Document/data/{i}/value")
     return sorted(errs)
+
+
+# ---- shopper events -------------------------------------------------------------------------
+
+import ipaddress
+
+
+def parse_address(text):
+    """(family, int) for IPv4/IPv6 text under the package's rules, else None."""
+    if not isinstance(text, str) or "%" in text or text != text.strip() or not text:
+        return None
+    if re.fullmatch(r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}", text):
+        parts = [int(p) for p in text.split(".")]
+        if all(p <= 255 for p in parts):
+            return ("ipv4", (parts[0] << 24) | (parts[1] << 16) | (parts[2] << 8) | parts[3])
+        return None
+    if ":" not in text:
+        return None
+    head, _, tail = text.rpartition(":")
+    if "." in text:
+        if not re.fullmatch(r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}", tail):
+            return None
+        v4 = parse_address(tail)
+        if v4 is None:
+            return None
+        text = f"{head}:{v4[1] >> 16:x}:{v4[1] & 0xFFFF:x}"
+    try:
+        return ("ipv6", int(ipaddress.IPv6Address(text)))
+    except ValueError:
+        return None
+
+
+def networks_table(geo_rows):
+    """Dedupe networks: {(family, plen, start): (network, cc, country, city)}."""
+    best = {}
+    for r in geo_rows:
+        net = r["network"]
+        if not isinstance(net, str) or not re.fullmatch(r"[^/]+/\d{1,3}", net):
+            continue
+        addr_text, plen = net.split("/")
+        addr = parse_address(addr_text)
+        plen = int(plen)
+        if addr is None:
+            continue
+        bits = 32 if addr[0] == "ipv4" else 128
+        if plen > bits or addr[1] & ((1 << (bits - plen)) - 1):
+            continue
+        cc = r["country_code"].upper() if r["country_code"] is not None else None
+        loc = (cc, r["country"], r["city"])
+        key = (addr[0], plen, addr[1])
+        order = tuple(x for v in loc for x in ((v is None), v or ""))
+        cand = (order, net, loc)
+        if key not in best or cand[:1] < best[key][:1]:
+            best[key] = cand
+    return {k: (v[1],) + v[2] for k, v in best.items()}
+
+
+def most_specific(nets, addr):
+    if addr is None:
+        return None
+    fam, value = addr
+    bits = 32 if fam == "ipv4" else 128
+    found = None
+    for (f, plen, start), loc in nets.items():
+        if f != fam:
+            continue
+        if (value >> (bits - plen)) == (start >> (bits - plen)) if plen else True:
+            if found is None or plen > found[0]:
+                found = (plen, loc)
+    return found[1] if found else None
+
+
+def lookup(nets, ip_text):
+    addr = parse_address(ip_text)
+    if addr is None:
+        return ("invalid_ip", None, None, None)
+    loc = most_specific(nets, addr)
+    if loc is None or loc[1] is None:
+        return ("ip_not_found", None, None, None)
+    return ("found", loc[1], loc[2], loc[3])
+
+
+def _string_field(obj, key):
+    return isinstance(obj, dict) and isinstance(obj.get(key), str)
+
+
+def typed_ok(m):
+    s, p = m.get("shopper"), m.get("product")
+    return (_string_field(m, "event") and _string_field(m, "timestamp") and isinstance(s, dict)
+            and all(_string_field(s, k) for k in ("id", "name", "ipAddress"))
+            and all(s.get(k) is None or isinstance(s.get(k), str) for k in ("country", "city"))
+            and isinstance(p, dict) and _string_field(p, "sku") and _string_field(p, "name"))
+
+
+def open_ok(m):
+    return _string_field(m.get("shopper"), "ipAddress")
+
+
+def enrich(value, nets, mode):
+    raw = bytes(value).decode("utf-8", errors="replace") if value is not None else None
+    m = read_object(raw)
+    if m is None:
+        err = "malformed_json"
+    elif not (typed_ok(m) if mode == "typed" else open_ok(m)):
+        err = "invalid_event"
+    else:
+        status, cc, country, city = lookup(nets, m["shopper"]["ipAddress"])
+        err = None if status == "found" else status
+    if err:
+        return err, None, None, {"error": err, "raw": raw}
+    if mode == "typed":
+        s = m["shopper"]
+        shopper = {"id": s["id"], "name": s["name"], "ipAddress": s["ipAddress"]}
+        if country is not None:
+            shopper["country"] = country
+        if city is not None:
+            shopper["city"] = city
+        out = {"event": m["event"], "shopper": shopper,
+               "product": {"sku": m["product"]["sku"], "name": m["product"]["name"]},
+               "timestamp": m["timestamp"]}
+    else:
+        out = dict(m)
+        out["shopper"] = dict(m["shopper"], country=country, city=city)
+    return None, cc, city, out
+
+
+def deep_merge(base, patch):
+    out = dict(base)
+    for k, v in patch.items():
+        if isinstance(v, dict) and isinstance(out.get(k), dict):
+            out[k] = deep_merge(out[k], v)
+        else:
+            out[k] = v
+    return out
+
+
+def flatten(nets):
+    """Disjoint ranges with their most specific network, by brute force over boundaries."""
+    out = []
+    for fam, bits in (("ipv4", 32), ("ipv6", 128)):
+        spans = [(start, start | ((1 << (bits - plen)) - 1), plen, loc)
+                 for (f, plen, start), loc in nets.items() if f == fam]
+        bounds = sorted({s for s, _, _, _ in spans} | {e + 1 for _, e, _, _ in spans})
+        cur = None
+        for i, b in enumerate(bounds):
+            cover = [sp for sp in spans if sp[0] <= b <= sp[1]]
+            best = max(cover, key=lambda sp: sp[2]) if cover else None
+            end = bounds[i + 1] - 1 if i + 1 < len(bounds) else None
+            if best is None:
+                if cur:
+                    out.append(cur)
+                cur = None
+                continue
+            ident = (best[0], best[2])
+            if cur and cur[4] == ident and cur[2] + 1 == b:
+                cur = (cur[0], cur[1], end, cur[3], ident)
+            else:
+                if cur:
+                    out.append(cur)
+                cur = (fam, b, end, best[3], ident)
+        if cur:
+            out.append(cur)
+    return [(f, a, b, loc) for f, a, b, loc, _ in out]
