@@ -321,3 +321,126 @@ def flatten(nets):
         if cur:
             out.append(cur)
     return [(f, a, b, loc) for f, a, b, loc, _ in out]
+
+
+# ---- keyed event streams --------------------------------------------------------------------
+
+_UTC = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d+)?Z?$")
+
+
+def utc_instant(text):
+    if not isinstance(text, str):
+        return None
+    m = _UTC.match(text)
+    if not m:
+        return None
+    y, mo, d, h, mi, s = (int(m.group(i)) for i in range(1, 7))
+    micros = int(((m.group(7) or ".")[1:] + "000000")[:6])
+    try:
+        return datetime(y, mo, d, h, mi, s, micros, tzinfo=timezone.utc)
+    except ValueError:
+        return None
+
+
+def cart_event(r):
+    m = read_object(bytes(r["value"]).decode("utf-8", "replace") if r["value"] is not None else None)
+    if m is None or not isinstance(m.get("shopperId"), str) or not isinstance(m.get("event"), str):
+        return None
+    t = utc_instant(m.get("timestamp"))
+    if t is None:
+        return None
+    items = m.get("items")
+    items = [i for i in items if isinstance(i, str)] if isinstance(items, list) else []
+    return {"partition": r["partition"], "offset": r["offset"], "event": m["event"],
+            "shopper_id": m["shopperId"], "items": items, "event_time": t}
+
+
+def visits(events, key, order, gap):
+    """Group events per key into visits split by gaps > gap (timedelta)."""
+    by = {}
+    for e in events:
+        by.setdefault(key(e), []).append(e)
+    for k, es in by.items():
+        es.sort(key=order)
+        cur = [es[0]]
+        for prev, e in zip(es, es[1:]):
+            if order(e)[0] - order(prev)[0] > gap:
+                yield k, cur
+                cur = []
+            cur.append(e)
+        yield k, cur
+
+
+def abandoned(events, gap_s=10):
+    out = []
+    for k, vs in visits(events, lambda e: e["shopper_id"],
+                        lambda e: (e["event_time"], e["partition"], e["offset"]), timedelta(seconds=gap_s)):
+        cart = []
+        for e in vs:
+            if e["event"] == "SHOPPER_ADDED_ITEM_TO_CART":
+                cart.extend(e["items"])
+            elif e["event"] == "SHOPPER_PLACED_ORDER":
+                cart = []
+        if cart:
+            out.append((k, vs[-1]["event_time"] + timedelta(seconds=gap_s), "SHOPPER_ABANDONED_CART", tuple(cart)))
+    return out
+
+
+def java_space_split(line):
+    if line == "":
+        return [""]
+    parts = line.split(" ")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def word_sessions(lines, gap_s=10):
+    events = [(w, r["timestamp"]) for r in lines for w in java_space_split(r["value"])]
+    out = []
+    for k, vs in visits(events, lambda e: e[0], lambda e: (e[1],), timedelta(seconds=gap_s)):
+        first, last = vs[0][1], vs[-1][1]
+        ms = lambda t: int(t.timestamp() * 1000 // 1) if False else (int(t.timestamp()) * 1000 + t.microsecond // 1000)
+        out.append((k, first, ms(last) - ms(first), len(vs), True))
+    return out
+
+
+def readings_by_station(rows_):
+    by = {}
+    for r in rows_:
+        if r["pressure"] is None or r["temp"] is None:
+            continue
+        by.setdefault(r["stationId"], []).append((r["timestamp"], r["pressure"], r["temp"]))
+    for v in by.values():
+        v.sort()
+    return by
+
+
+def count_windows(rows_, keep, size=10, gap_s=30):
+    out = []
+    for st, rs in readings_by_station(rows_).items():
+        runs, cur = [], [rs[0]]
+        for p, r in zip(rs, rs[1:]):
+            if r[0] - p[0] > timedelta(seconds=gap_s):
+                runs.append(cur)
+                cur = []
+            cur.append(r)
+        runs.append(cur)
+        for run in runs:
+            for k in range(size, len(run) + 1):
+                w = run[k - size:k] if keep == "last" else run[:size]
+                out.append((st, w[0][0], w[-1][0], sum(x[1] for x in w) / size, sum(x[2] for x in w) / size))
+    return out
+
+
+def warmup(rows_, size=10, min_count=3):
+    out = []
+    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    for st, rs in readings_by_station(rows_).items():
+        for k in range(1, len(rs) + 1):
+            if k < min_count:
+                out.append((st, epoch, epoch, 0.0, 0.0))
+            else:
+                w = rs[:min(k, size)]
+                out.append((st, w[0][0], w[-1][0], sum(x[1] for x in w) / len(w), sum(x[2] for x in w) / len(w)))
+    return out
