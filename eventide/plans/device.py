@@ -128,3 +128,21 @@ def appliance_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = msg.with_instant(msg.with_message(_lines(spark, tables_dir),
                                                ["vid", "resource", "evt_date_time", "ro_name"]))
     return msg.latest_per_appliance(msg.registry_rows(parsed)).select(*msg.REGISTRY_COLUMNS)
+
+
+def golden_outbox_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines whose counts differ between the outbox and the expected folder."""
+    from eventide.operators.compare import line_diff
+    golden = read_table(spark, tables_dir, "golden_lines")
+    return line_diff(golden.where(F.col("folder") == "outbox"), golden.where(F.col("folder") == "expect"))
+
+
+def inbox_fanout_by_type(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every raw line to the folder of its resource (``_unrouted`` when it has none) and
+    return the number of lines per folder, read back from what was written."""
+    from eventide.session import scratch_path
+    from eventide.sources.sinks import read_fanout, write_fanout
+    out_dir = out_dir or scratch_path(spark, "fanout")
+    parsed = msg.parse_lines(_lines(spark, tables_dir))
+    write_fanout(parsed.select(msg.route_folder(parsed).alias("resource"), "value"), out_dir)
+    return read_fanout(spark, out_dir).groupBy("resource").agg(F.count(F.lit(1)).alias("lines"))
