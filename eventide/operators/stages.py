@@ -99,7 +99,7 @@ class EnrichStage(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable,
         if not isinstance(kind, StringType):
             raise TypeError(f"input column {src} must be string, not {kind.simpleString()}")
         spark = dataset.sparkSession
-        nets = geo.prepare_networks(spark.read.parquet(self.getOrDefault(self.networksPath)))
+        nets = geo.materialize(geo.prepare_networks(spark.read.parquet(self.getOrDefault(self.networksPath))))
         keep = dataset.columns
         tagged = dataset.withColumn("_enrich_in", F.col(src))
         out = enrichment.enrich(tagged, nets, self.getOrDefault(self.mode), value="_enrich_in")
