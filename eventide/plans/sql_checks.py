@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used by the tests.
+"""SQL (DuckDB dialect) stating what some jobs return, used by the tests.
 
 Each statement runs over the input tables registered as views under their own names.
 """
