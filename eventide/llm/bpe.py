@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import base64
-from functools import lru_cache
+import re
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -23,73 +25,74 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (r[0].split() for r in lines)}
 
 
-@lru_cache(maxsize=1)
-def _splitter():
-    import regex
-    return regex.compile(PIECES).findall
+#: A space that may belong to a longer piece of white space, so that no cut stands before it.
+INSIDE_SPACE = re.compile(r"\s (?!\S)")
+CUTS = re.compile(r"(?<!\s)(?= )|(?= \S)")
 
 
-def _words(rows: pa.Table, text: str) -> pa.Table:
-    split, seen = _splitter(), {}
-    for value in rows.column(text).to_pylist():
-        if value:
-            seen.update(dict.fromkeys(split(value)))
-    return pa.table({"word": pa.array(seen, pa.string())})
+def words_of(text: str) -> list[str]:
+    """A text cut before spaces, where the split pattern always cuts too.
+
+    Words stand without the space before them; what has none, or has others inside, gets a space in
+    front instead. Such words are several times fewer, and quicker to find, than the pieces in them.
+    """
+    if not INSIDE_SPACE.search(text):
+        words = text.split(" ")
+        words[0] = " " + words[0]
+        return words
+    return [x[1:] if x[0] == " " and " " not in x[1:] else " " + x for x in CUTS.split(text) if x]
 
 
 def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``df`` with the token ids of each whole text in the column ``ids`` (an array of int).
 
-    Every distinct piece between two cuts of the split pattern is encoded once for the corpus, by
-    merging its bytes in rank order; a text's ids are those of its pieces in their order. Special
+    Every distinct word of the corpus is cut by the split pattern and encoded once; a text's ids are
+    those of its words in their order. Special
     tokens are ordinary text. A null or empty text has no ids. Rows are kept as they are, repeated
     ones and null keys included; a column that is already called ``ids`` is replaced.
     """
     import tiktoken
 
     df = df.drop(ids)
+    kind = pa.list_(pa.uint16() if max(ranks.values(), default=0) < 1 << 16 else pa.int32())
     shared = df.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary file, about a megabyte
 
     def resolve(asked):
         encoder = tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=shared.value, special_tokens={})
-        known: dict[str, list[int]] = {}
-        out = []
-        for table in asked:
-            words = table.column("word").to_pylist()
-            for w in words:
-                if w not in known:
-                    known[w] = encoder.encode_ordinary(w)
-            out.append(table.append_column("ids", pa.array([known[w] for w in words], pa.list_(pa.int32()))))
-        return out
-
-    def annotate(rows, found):
-        split = _splitter()
-        at = dict(zip(found.column("word").to_pylist(), range(found.num_rows)))
-        values = found.column("ids").combine_chunks()
-        values = values if isinstance(values, pa.ListArray) else pa.concat_arrays(values.chunks)
-        parts = []
-        for batch in rows.to_batches(max_chunksize=512):
-            where, ends = [], [0]
-            for value in batch.column(text).to_pylist():
-                if value:
-                    where.extend(map(at.__getitem__, split(value)))
-                ends.append(len(where))
-            pieces = values.take(pa.array(where, pa.int64()))
-            parts.append(pa.ListArray.from_arrays(pieces.offsets.take(pa.array(ends, pa.int64())), pieces.values))
-        return rows.append_column(ids, pa.chunked_array(parts, pa.list_(pa.int32())))
+
+        class Known(dict):
+            def __missing__(self, word):
+                found = self[word] = encoder.encode_ordinary(word[1:] if word[:1] == " " else " " + word)
+                return found
+
+        known = Known()
+        return [pa.table({"ids": pa.array(map(known.__getitem__, table.column("word").to_pylist()), kind)})
+                for table in asked]
+
+    def annotate(rows, found, codes, ends):
+        values = pa.concat_arrays(found.column("ids").chunks) if found.num_rows else pa.array([], kind)
+        pieces = values.take(pa.array(codes))
+        return rows.append_column(ids, pa.ListArray.from_arrays(pieces.offsets.take(pa.array(ends)), pieces.values.cast(pa.int32())))
 
     schema = with_columns(df, f"`{ids}` array<int>")
-    return annotate_by_word(df, text, lambda rows: _words(rows, text), resolve, annotate, schema)
+    return annotate_by_word(df, text, words_of, resolve, annotate, schema)
 
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that an array of token ids stands for; null for null."""
-    table = {rank: token for token, rank in ranks.items()}
+    by_id = {rank: token for token, rank in ranks.items()}
+    table = pa.array([by_id.get(n, b"") for n in range(max(by_id) + 1)], pa.binary())
 
     @F.arrow_udf("binary")
     def joined(column: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else b"".join(map(table.__getitem__, x)) for x in column.to_pylist()],
-                        pa.binary())
+        parts = []
+        for some in (column.slice(n, 256) for n in range(0, len(column), 256)):
+            tokens = table.take(some.flatten())  # their bytes lie one after another
+            ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(some), 0).to_numpy(zero_copy_only=False))])
+            offsets = np.frombuffer(tokens.buffers()[1], np.int32)[tokens.offset:][ends] if len(tokens) else np.zeros_like(ends)
+            parts.append(pa.Array.from_buffers(pa.binary(), len(some), [
+                pc.is_valid(some).buffers()[1], pa.py_buffer(offsets.astype(np.int32)), tokens.buffers()[2]]))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
     return joined(ids)
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.rows import with_columns
+from eventide.llm.rows import small_batches, with_columns
 
 #: Kinds of findings in the order in which equal starts are listed. The first three stand alone.
 KINDS = ("assign", "access", "hex", "identifier", "credential", "endpoint")
@@ -72,6 +72,7 @@ def find_secrets(df: DataFrame, text: str = "text", secrets: str = "secrets", re
     are; an input column named ``secrets`` is replaced.
     """
     df = df.drop(secrets)
+    small_batches(df)
     kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
     def scan(batches):

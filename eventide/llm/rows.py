@@ -18,3 +18,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def small_batches(df: DataFrame, rows: int = 1000) -> None:
+    """Lets the session hand Python ``rows`` rows at once: ten times as many texts take much memory."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))

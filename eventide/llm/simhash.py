@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
-from eventide.llm.rows import saved
+from eventide.llm.rows import saved, small_batches
 
 
 def fingerprint(text: str | None, words: int) -> int:
@@ -120,6 +120,7 @@ def near_duplicate_groups(df: DataFrame, id: str = "doc_id", text: str = "text",
             prints = np.array([fingerprint(x, words) for x in batch.column(1).to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], names=["id", "f"])
 
+    small_batches(df)
     kind = df.schema[id].dataType.simpleString()
     prints = saved(df.select(F.col(id).alias("id"), F.col(text).alias("text"))
                     .mapInArrow(scan, f"id {kind}, f long"), "fingerprints")

@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.rows import with_columns
+from eventide.llm.rows import small_batches, with_columns
+from eventide.llm.wordblocks import BLOCK_BYTES, blocks
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Feature weights of the field; names of features are hashed to them.
@@ -159,6 +160,7 @@ def score(df: DataFrame, model: dict, text: str = "text", toxicity: str = "toxic
     gets the score of one. Rows are kept; columns of the new names are replaced.
     """
     df = df.drop(toxicity, spans)
+    small_batches(df)
     shared = df.sparkSession.sparkContext.broadcast(model)  # a megabyte of weights, whatever the corpus
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
@@ -170,7 +172,9 @@ def score(df: DataFrame, model: dict, text: str = "text", toxicity: str = "toxic
                 return value
 
         known = Scores()
-        for batch in batches:
+        # many texts at once, since the field goes through them side by side
+        for _, rows in blocks(batches, text, 2 * BLOCK_BYTES):
+            batch = rows.combine_chunks().to_batches()[0]
             texts = batch.column(text).to_pylist()
             parts = []
             for value in texts:

@@ -7,14 +7,14 @@ once and answers every block that asked; the answers meet the block's rows again
 network once, compressed, and words once per block.
 
 The source is read twice and must return the same rows in the same partitions both times, as
-files do. Write the result of a shuffle to a table first. A row that finds no answer for a word
-makes the job fail; it is never skipped.
+files do. Write the result of a shuffle to a table first. If other rows come back, the job fails.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from eventide.llm.rows import small_batches
+
 #: Text of a block in bytes: large blocks repeat more of their words, small ones need less memory.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def freeze(table: pa.Table) -> bytes:
     """A table as compressed bytes."""
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))
     with pa.ipc.new_stream(sink, table.schema, options=options) as out:
         out.write_table(table)
     return sink.getvalue().to_pybytes()
@@ -63,26 +65,44 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str, block_bytes: int) -> It
         yield task + number, pa.Table.from_batches(parts)
 
 
-def annotate_by_word(df: DataFrame, text: str, words: Callable[[pa.Table], pa.Table],
-                     resolve: Callable[[list[pa.Table]], list[pa.Table]],
-                     annotate: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType,
-                     ask: list[str] | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Rows of ``df`` with what their words look up to.
+class Codes(dict):
+    """Numbers keys in the order in which they are first asked for."""
 
-    ``words`` returns the distinct words of a block's rows as a table with a string column
-    ``word`` and any further columns; it sees the columns ``ask`` (``text`` if not given).
-    ``resolve`` gets the tables of all blocks that hold words of one bucket, and returns a table of
-    answers for each, ``word`` included. ``annotate`` gets a block's rows and its answers and
-    returns rows of ``schema``. There are as many buckets as shuffle partitions.
-    """
+    def __missing__(self, key):
+        code = self[key] = len(self)
+        return code
+
+
+def numbered(texts: list[list], codes: Codes) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of all words one after another, and where each text's begin and the last one's end."""
+    ends = np.cumsum([0, *map(len, texts)])
+    return np.fromiter(map(codes.__getitem__, chain.from_iterable(texts)), np.int32, ends[-1]), ends
+
+
+def _asked(df, text, split, count, ask, block_bytes):
+    """What numbers the words of a block's rows, and the table of words that all blocks ask about."""
+    small_batches(df)
     buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    def index(rows):
+        codes = Codes()
+        parts = [numbered([split(x) if x else [] for x in batch.column(text).to_pylist()], codes)
+                 for batch in rows.to_batches(max_chunksize=256)]
+        ends = np.cumsum([0, *(n for _, e in parts for n in np.diff(e).tolist())])
+        of = np.fromiter((zlib.crc32(w if isinstance(w, bytes) else w.encode()) % buckets for w in codes), np.int32, len(codes))
+        words = pa.array(codes, pa.binary() if codes and isinstance(next(iter(codes)), bytes) else pa.string())
+        # by bucket, then by word, which compresses best
+        order = pc.array_sort_indices(words).to_numpy()
+        order = order[np.argsort(of[order], kind="stable")]
+        return words, np.concatenate([c for c, _ in parts]) if parts else np.empty(0, np.int32), ends, of, order
+
     def send(batches):
         for block, rows in blocks(batches, text, block_bytes):
-            table = words(rows)
-            of = np.fromiter((zlib.crc32(w.encode()) % buckets for w in table.column("word").to_pylist()),
-                             np.int32, table.num_rows)
-            order = np.argsort(of, kind="stable")
+            words, codes, ends, of, order = index(rows)
+            table = pa.table({"word": words})
+            if count:
+                table = table.append_column("n", pa.array(np.bincount(
+                    codes, np.repeat(count(rows), np.diff(ends)), len(words)).astype(np.int64)))
             table, of = table.take(order), of[order]
             cuts = [0, *(np.flatnonzero(np.diff(of)) + 1).tolist(), len(of)]
             parts = [(int(of[a]), freeze(table.slice(a, b - a))) for a, b in zip(cuts, cuts[1:]) if b > a]
@@ -90,9 +110,37 @@ def annotate_by_word(df: DataFrame, text: str, words: Callable[[pa.Table], pa.Ta
                 [pa.array([b for b, _ in parts], pa.int32()), pa.array([block] * len(parts), pa.int64()),
                  pa.array([d for _, d in parts], pa.binary())], names=["bucket", "block", "asked"])
 
+    return index, df.select(*(ask or [text])).mapInArrow(send, "bucket int, block long, asked binary")
+
+
+def summarise_words(df: DataFrame, text: str, split: Callable[[str], list], summary: Callable[[list[pa.Table]], pa.Table],
+                    schema: str, count: Callable[[pa.Table], np.ndarray] | None = None, ask: list[str] | None = None,
+                    block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """What ``summary`` returns for the words of each bucket; arguments as for ``annotate_by_word``."""
+    _, asked = _asked(df, text, split, count, ask, block_bytes)
+    return asked.groupBy("bucket").applyInArrow(lambda group: summary([thaw(x) for x in group.column("asked")]), schema)
+
+
+def annotate_by_word(df: DataFrame, text: str, split: Callable[[str], list],
+                     resolve: Callable[[list[pa.Table]], list[pa.Table]],
+                     annotate: Callable[[pa.Table, pa.Table, np.ndarray, np.ndarray], pa.Table], schema: StructType,
+                     count: Callable[[pa.Table], np.ndarray] | None = None, ask: list[str] | None = None,
+                     block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Rows of ``df`` with what their words look up to.
+
+    ``split`` cuts a text into words (strings or bytes). ``resolve`` gets the words of one bucket as a
+    table for each block that holds some, and returns a table of as many rows for each. ``annotate``
+    gets a block's rows, a row for each distinct word of it, the number of that row for each word of
+    the texts in their order, and the bounds of the texts in that list; it returns rows of ``schema``.
+    With ``count``, which says how often a row's words count, words are sent with their sum in the column
+    ``n``; it sees the columns ``ask``. There are as many buckets as shuffle partitions.
+    """
+    index, asked = _asked(df, text, split, count, ask, block_bytes)
+
     def answer(group: pa.Table) -> pa.Table:
         found = resolve([thaw(x) for x in group.column("asked")])
-        return pa.table({"block": group.column("block"), "found": pa.array(map(freeze, found), pa.binary())})
+        return pa.table({"bucket": group.column("bucket"), "block": group.column("block"),
+                         "found": pa.array(map(freeze, found), pa.binary())})
 
     def pack(batches):
         for block, rows in blocks(batches, text, block_bytes):
@@ -101,13 +149,18 @@ def annotate_by_word(df: DataFrame, text: str, words: Callable[[pa.Table], pa.Ta
 
     names = [f.name for f in schema]
 
-    def finish(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        found = [thaw(x) for x in answers.column("found")]
-        none = words(thaw(rows.column("rows")[0]).slice(0, 0)) if not found else None
-        out = annotate(thaw(rows.column("rows")[0]), pa.concat_tables(found) if found else resolve([none])[0])
-        return out.select(names)
-
-    answers = (df.select(*(ask or [text])).mapInArrow(send, "bucket int, block long, asked binary")
-               .groupBy("bucket").applyInArrow(answer, "block long, found binary"))
+    def finish(packed: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = thaw(packed.column("rows")[0])
+        words, codes, ends, _, order = index(rows)
+        answers = answers.sort_by("bucket")
+        found = [thaw(x) for x in answers.column("found")] or resolve([pa.table({"word": pa.array([], pa.string()), "n": pa.array([], pa.int64())})])
+        found = pa.concat_tables(found)
+        if found.num_rows != len(words):
+            raise RuntimeError("the source returned other rows when it was read again; write it to a table first")
+        place = np.empty(len(words), np.int64)
+        place[order] = np.arange(len(words))
+        return annotate(rows, found.take(place), codes, ends).select(names)
+
+    answers = asked.groupBy("bucket").applyInArrow(answer, "bucket int, block long, found binary")
     packed = df.mapInArrow(pack, "block long, rows binary")
     return packed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
