@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import bpe, chat, credentials, decontaminate, neighbours, pages, simhash, toxicity
+from eventide.llm import bpe, chat, credentials, decontaminate, language_model, neighbours, pages, repeats, simhash, toxicity
 from eventide.sources.tables import read_table
 
 
@@ -81,3 +81,18 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest others of every fiftieth vector."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-likelihood of every document, learned from four fifths of them; the rest is held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", (fold("doc_id", 5) != 1).alias("train"))
+    return language_model.score_texts(docs, "train").select(
+        "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without strings of 200 bytes that occur more than once."""
+    cut = repeats.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"), length=200)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
