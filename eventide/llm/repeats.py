@@ -162,8 +162,11 @@ def _ask(block: int, kind: int, keys: np.ndarray, buckets: int, strings: np.ndar
 
 
 def _answer(group: pa.Table) -> pa.Table:
-    """Bits for the keys of a bucket: the answer, and whether this row is the first to ask."""
-    out = []
+    """Bits for the keys of a bucket: the answer, and whether this row is the first to ask.
+
+    Who is first goes by block, so that a second run gives the same answers.
+    """
+    group, out = group.sort_by("block"), []
     for kind in np.unique(group.column("kind").to_numpy()).tolist():
         rows = group.filter(pa.array(group.column("kind").to_numpy() == kind))
         asked = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("keys")]
@@ -212,7 +215,7 @@ def _open_windows(chunks: list[Chunk], runs: list[Runs], answers: pa.Table) -> t
 
 
 def remove_repeats(df: DataFrame, text: str = "text", length: int = 200, kept: str = "kept", removed: str = "removed",
-                   block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                   block_bytes: int = BLOCK_BYTES // 2) -> DataFrame:
     """``df`` with the bytes that remain of each text and the spans (start, end in bytes) taken out.
 
     A byte goes if it lies in a string of ``length`` bytes that also starts anywhere else, in the same
