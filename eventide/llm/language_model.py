@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.rows import with_columns
-from eventide.llm.wordblocks import annotate_by_word, summarise_words
+from eventide.llm.wordblocks import BLOCK_BYTES, annotate_by_word, summarise_words
 
 #: The most frequent words, which the network tells apart; others share a symbol for each class.
 FREQUENT = 2000
@@ -63,12 +63,16 @@ def _totals(tables: list[pa.Table]) -> tuple[list[bytes], np.ndarray, np.ndarray
 
 def vocabulary(df: DataFrame, text: str, train: str) -> Vocabulary:
     """Word counts over all rows whose column ``train`` is true."""
+    # frequent words fall evenly on the buckets, so each sends four times its share
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = min(FREQUENT, 20 + 4 * FREQUENT // buckets)
+
     def summary(tables):
         words, counts, _ = _totals(tables)
         words = words.to_pylist()
         seen = np.flatnonzero(counts)
         of = np.array([class_of(words[i]) for i in seen], np.int64)
-        top = seen[np.argsort(-counts[seen], kind="stable")[:FREQUENT]]
+        top = seen[np.argsort(-counts[seen], kind="stable")[:most]]
         sums = [np.bincount(of, x, CLASSES).astype(np.int64) for x in (counts[seen], np.ones(len(seen)))]
         none = np.zeros(len(top), np.int64)
         return pa.table({"word": pa.array([words[i] for i in top] + [None] * CLASSES, pa.binary()),
@@ -285,4 +289,5 @@ def score_texts(df: DataFrame, train: str, text: str = "text") -> DataFrame:
         return rows
 
     schema = with_columns(df, "n_tokens long, n_known long, train_tokens long, base_score double, score double")
-    return annotate_by_word(df, text, words_of, resolve, annotate, schema, _counted(train), [text, train])
+    return annotate_by_word(df, text, words_of, resolve, annotate, schema, _counted(train), [text, train],
+                            2 * BLOCK_BYTES)
