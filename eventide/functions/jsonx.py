@@ -2,8 +2,8 @@
 
 A record is *readable* when its text is exactly one JSON object without repeated keys,
 surrounded by nothing but JSON white space. ``try_parse_json`` already rejects repeated keys,
-cut text and a leading byte-order mark; it ignores trailing text after a complete value, so the
-first and last non-blank characters are checked as well.
+cut text and a leading byte-order mark, but ignores text after a complete value. So the text is
+parsed as the first of two array elements, of which the second is its length.
 
 Field reading follows one convention throughout the package:
 
@@ -26,9 +26,15 @@ INT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 def parse_object(text: Column) -> Column:
     """Variant of ``text`` when it is one JSON object without repeated keys, else NULL."""
-    lead = F.ltrim(text, F.lit(JSON_BLANKS))
-    tail = F.rtrim(text, F.lit(JSON_BLANKS))
-    return F.when(lead.startswith("{") & tail.endswith("}"), F.try_parse_json(text))
+    size = F.length(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), size, F.lit("]")))
+
+    def first(pair: Column) -> Column:
+        alone = (F.size(pair) == 2) & (F.try_variant_get(F.get(pair, F.lit(1)), "$", "bigint") == size)
+        return F.when(alone, F.get(pair, F.lit(0)))
+
+    found = F.get(F.transform(F.array(F.try_variant_get(both, "$", "array<variant>")), first), F.lit(0))
+    return F.when(F.ltrim(text, F.lit(JSON_BLANKS)).startswith("{"), found)
 
 
 def vtype(v: Column) -> Column:
@@ -70,9 +76,9 @@ def is_long(v: Column) -> Column:
     """True when the variant holds an integer, or a number equal to an integer, within the long range."""
     t = vtype(v)
     as_long = F.try_variant_get(v, "$", "bigint")
-    integral_number = (
-        (t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"))
-        & (F.try_variant_get(v, "$", "decimal(38,10)") == as_long.cast("decimal(38,10)")))
+    integral_number = as_long.isNotNull() & (
+        t.startswith("DECIMAL") & F.try_variant_get(v, "$", "string").rlike(r"^-?[0-9]+(\.0*)?\z")
+        | t.isin("DOUBLE", "FLOAT") & (F.try_variant_get(v, "$", "double") == as_long.cast("double")))
     return F.coalesce(t.isin(*INT_TYPES) & as_long.isNotNull() | integral_number, F.lit(False))
 
 

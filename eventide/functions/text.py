@@ -20,7 +20,7 @@ def java_split(text: Column, pattern: str) -> Column:
     Trailing separators are stripped first, which drops the trailing empty tokens. An empty text
     gives one empty token; a text of separators only gives an empty array.
     """
-    stripped = F.regexp_replace(text, f"{pattern}+$", "")
+    stripped = F.regexp_replace(text, f"{pattern}+\\z", "")
     return (F.when(text == F.lit(""), F.array(F.lit("")))
             .when(stripped == F.lit(""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, pattern, -1)))

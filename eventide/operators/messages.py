@@ -124,7 +124,8 @@ def payload_above(uid: str, limit: int) -> Column:
     def hit(e: Column) -> Column:
         kv = jsonx.fields(e, ["uid", "value"])
         text = jsonx.as_text(kv["value"])
-        number = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
+        whole = jsonx.is_string(kv["value"]) | jsonx.vtype(kv["value"]).isin(*jsonx.INT_TYPES)
+        number = F.when(whole & text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))
         return (jsonx.as_text(kv["uid"]) == F.lit(uid)) & (number > F.lit(limit))
     return F.coalesce(F.exists(F.col("_data"), hit), F.lit(False))
 
@@ -235,7 +236,7 @@ def latest_per_setting(reports: DataFrame) -> DataFrame:
 
 def registry_rows(parsed: DataFrame) -> DataFrame:
     """Candidate registry rows from ``/ci/info`` messages whose first data element is an object."""
-    first = F.element_at(F.col("_data"), 1)
+    first = F.get("_data", F.lit(0))
     info = jsonx.fields(first, ["brand", "deviceID", "serialNumber", "swVersion", "deviceType"])
     return (parsed.where((F.col("resource") == "/ci/info") & F.col("vid").isNotNull()
                          & F.col("evt_time").isNotNull() & info.isNotNull())

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT = "_commit"
+FOLDER = "_folder"
 
 
 @dataclass
@@ -47,8 +48,10 @@ class VersionedTable:
         self.spec = spec or TableSpec()
 
     def _write(self, rows: DataFrame, commit: int, mode: str) -> None:
+        # folders carry a copy of the partition text: read back from a folder name, 007 would be 7
         (resolve_commit(rows, self.spec).withColumn(COMMIT, F.lit(commit))
-         .write.mode(mode).partitionBy(COMMIT, self.spec.partition).parquet(self.path))
+         .withColumn(FOLDER, F.col(self.spec.partition))
+         .write.mode(mode).partitionBy(COMMIT, FOLDER).parquet(self.path))
 
     def initial_load(self, rows: DataFrame, commit: int = 1) -> None:
         """Replace any existing table with one commit holding ``rows``."""
@@ -72,7 +75,7 @@ class VersionedTable:
         return commit
 
     def log(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.parquet(self.path).drop(FOLDER)
 
     def read(self, begin: int | None = None, end: int | None = None) -> DataFrame:
         """Latest version per identity among commits in ``(begin, end]`` (open bounds when None)."""

@@ -96,8 +96,8 @@ def inbox_validation_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def write(df: DataFrame, batch_id: int) -> None:
         df.persist()
-        (df.where("valid").select(*cols, "value").write.mode("overwrite").partitionBy("resource")
-         .parquet(f"{accepted}/batch={batch_id:010d}"))
+        (df.where("valid").select(*cols, "value", F.col("resource").alias("folder")).write.mode("overwrite")
+         .partitionBy("folder").parquet(f"{accepted}/batch={batch_id:010d}"))
         (df.where("not valid").select(*cols, "raw").write.mode("overwrite")
          .parquet(f"{quarantine}/batch={batch_id:010d}"))
         df.unpersist()
@@ -106,8 +106,10 @@ def inbox_validation_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         checked = val.validate_messages(stream_table(spark, tables_dir, "device_lines"))
         return checked.writeStream.foreachBatch(write).option("checkpointLocation", run.checkpoint)
     run.run(start)
-    good = spark.read.parquet(accepted).select(*cols)
-    bad = spark.read.parquet(quarantine).select(*cols)
+    # a declared schema, since all lines may be valid or none
+    schema = val.validate_messages(read_table(spark, tables_dir, "device_lines")).select(*cols).schema
+    good = spark.read.schema(schema).parquet(accepted).select(*cols)
+    bad = spark.read.schema(schema).parquet(quarantine).select(*cols)
     return good.unionByName(bad)
 
 

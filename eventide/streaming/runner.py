@@ -10,6 +10,7 @@ run resumes from its committed offsets and state.
 
 from __future__ import annotations
 
+import re
 import time
 from datetime import datetime
 
@@ -49,7 +50,7 @@ class StreamRun:
         return (self.spark.readStream.schema(nullable(schema)).option("maxFilesPerTrigger", 1)
                 .parquet(self.control))
 
-    def run(self, writer_fn, drain: bool = False, timeout_s: float = 3600.0) -> StreamingQuery:
+    def run(self, writer_fn, drain: bool = False, timeout_s: float | None = None) -> StreamingQuery:
         """Start the writer from ``writer_fn()`` and return once all available input is processed.
 
         Stateless jobs use an ``availableNow`` trigger and stop by themselves. Jobs with
@@ -58,21 +59,21 @@ class StreamRun:
         """
         if not drain:
             query = writer_fn().trigger(availableNow=True).start()
-            if not query.awaitTermination(timeout_s):
+            if query.awaitTermination(timeout_s) is False:
                 query.stop()
                 raise TimeoutError(f"stream under {self.root} did not finish in {timeout_s}s")
             _raise_failure(query)
             return query
         query = writer_fn().trigger(processingTime=DRAIN_TRIGGER).start()
         try:
-            _await_caught_up(query, -1, timeout_s)
+            _await_caught_up(query, timeout_s)
         finally:
             query.stop()
         _raise_failure(query)
         return query
 
     def flush(self, writer_fn, schema: StructType, time_col: str, pause_s: float = 0.0,
-              timeout_s: float = 3600.0) -> StreamingQuery:
+              timeout_s: float | None = None) -> StreamingQuery:
         """Close every open key with two end-of-input markers.
 
         The first marker lifts the watermark past every timer; after ``pause_s`` (longer than the
@@ -81,15 +82,16 @@ class StreamRun:
         schema = nullable(schema)
         query = writer_fn().trigger(processingTime=DRAIN_TRIGGER).start()
         try:
-            last = _await_caught_up(query, -1, timeout_s)
+            read = _control_files(_await_caught_up(query, timeout_s), self.control)
             for _ in range(2):
                 row = {f.name: None for f in schema.fields}
                 row[time_col] = END_OF_INPUT
                 (self.spark.createDataFrame([tuple(row[f.name] for f in schema.fields)], schema)
                  .coalesce(1).write.mode("append").parquet(self.control))
-                last = _await_rows(query, last, timeout_s)
+                read += 1
+                _await(query, lambda p: _control_files(p, self.control) >= read, timeout_s)
                 time.sleep(pause_s)
-            _await_caught_up(query, last, timeout_s)
+            _await_caught_up(query, timeout_s, read, self.control)
         finally:
             query.stop()
         _raise_failure(query)
@@ -104,38 +106,34 @@ def _raise_failure(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _progress_after(query: StreamingQuery, after: int) -> list[dict]:
-    return [p for p in query.recentProgress if p["batchId"] > after]
+def _control_files(progress: dict, control: str) -> int:
+    """How many control files the query had read when it reported ``progress``."""
+    for source in progress["sources"]:
+        if control.split(":")[-1] in source["description"]:
+            end = re.search(r"logOffset\D+(\d+)", str(source["endOffset"]))
+            return int(end[1]) + 1 if end else 0
+    return 0
 
 
-def _caught_up(p: dict) -> bool:
-    # File sources read every file listed at planning time (up to their per-trigger limit), so
-    # the first completed batch that reads nothing shows that all landed input is consumed.
-    return p.get("numInputRows", 0) == 0
-
-
-def _await_caught_up(query: StreamingQuery, after: int, timeout_s: float) -> int:
-    """Wait for a completed batch, after batch ``after``, that leaves no input unread."""
-    deadline = time.time() + timeout_s
-    while time.time() < deadline:
+def _await(query: StreamingQuery, done, timeout_s: float | None) -> dict:
+    """The first reported progress that ``done`` accepts."""
+    deadline = None if timeout_s is None else time.time() + timeout_s
+    while deadline is None or time.time() < deadline:
         _raise_failure(query)
-        done = [p for p in _progress_after(query, after) if _caught_up(p)]
-        if done:
-            return done[-1]["batchId"]
+        for progress in query.recentProgress:
+            if done(progress):
+                return progress
         time.sleep(0.2)
-    raise TimeoutError("stream did not catch up with its input")
+    raise TimeoutError("the stream did not get there in time")
 
 
-def _await_rows(query: StreamingQuery, after: int, timeout_s: float) -> int:
-    """Wait for a completed batch, after batch ``after``, that read at least one row."""
-    deadline = time.time() + timeout_s
-    while time.time() < deadline:
-        _raise_failure(query)
-        done = [p for p in _progress_after(query, after) if p.get("numInputRows", 0) > 0]
-        if done:
-            return done[-1]["batchId"]
-        time.sleep(0.2)
-    raise TimeoutError("stream did not read the marker row")
+def _await_caught_up(query: StreamingQuery, timeout_s: float | None, read: int = 0, control: str = "") -> dict:
+    """Waits for a report without new rows after ``read`` control files.
+
+    File sources read every file that is there when a batch is planned, so such a report shows that
+    all landed input is consumed. Batch ids say nothing: an idle trigger reports the id of the next batch.
+    """
+    return _await(query, lambda p: p["numInputRows"] == 0 and (not read or _control_files(p, control) >= read), timeout_s)
 
 
 def batch_folders_sink(out: str):
