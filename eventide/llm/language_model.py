@@ -166,7 +166,7 @@ class Network:
 
     def train(self, stream: np.ndarray, rate: float = 0.01):
         """Truncated backpropagation through windows of a stream of symbols; the state goes on."""
-        lanes = min(LANES, max(1, len(stream) // (4 * WINDOW)))
+        lanes = min(LANES, max(1, len(stream) // (40 * WINDOW)))
         steps = (len(stream) - 1) // lanes
         if steps < 1:
             return
