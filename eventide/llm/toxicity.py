@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from zlib import crc32
 
@@ -18,7 +19,7 @@ WORD = re.compile(r"[^\W\d_]+")
 #: Feature weights of the field; names of features are hashed to them.
 WEIGHTS = 1 << 18
 #: Labelled texts of each class that training uses at most, and their greatest length.
-SAMPLE, SAMPLE_CHARS = 2000, 20_000
+SAMPLE, SAMPLE_CHARS = 1500, 20_000
 
 
 def _features(word: str) -> list[str]:
@@ -64,14 +65,15 @@ def label_tokens(texts: list[list[str]], toxic: np.ndarray) -> set[str]:
     Each step takes the feature in most toxic texts not yet explained twice over, less ten times its
     clean texts. The words that carry one are the labelled tokens.
     """
-    holds = [set(f for w in set(words) for f in _features(w)) for words in texts]
-    clean = Counter(f for h, bad in zip(holds, toxic) if not bad for f in h)
+    features = lambda words: {f for w in set(words) for f in _features(w)}
     need = {n: 2 for n, bad in enumerate(toxic) if bad}
     where: dict[str, list[int]] = {}
     for n in need:
-        for f in holds[n]:
+        for f in features(texts[n]):
             where.setdefault(f, []).append(n)
     least = max(2, len(need) // 200)
+    where = {f: docs for f, docs in where.items() if len(docs) >= least}
+    clean = Counter(f for words, bad in zip(texts, toxic) if not bad for f in features(words) if f in where)
     where = {f: docs for f, docs in where.items() if len(docs) - 10 * clean[f] >= least}
     found: set[str] = set()
     while where:
@@ -99,9 +101,11 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 60) -> dict:
     vocabulary: dict[str, int] = {}
     ids = np.array([vocabulary.setdefault(w, len(vocabulary)) for d in words for w in d], np.int64)
     lengths = np.array([len(d) for d in words], np.int64)
-    slots = [_slots(w) for w in vocabulary]
-    word_of = np.repeat(np.arange(len(slots)), [len(s) for s in slots])
-    flat = np.array([x for s in slots for x in s], np.int64)
+    flat, sizes = array("i"), array("i")
+    for w in vocabulary:
+        flat.extend(slots := _slots(w))
+        sizes.append(len(slots))
+    flat, word_of = np.array(flat), np.repeat(np.arange(len(sizes)), sizes)
     seed = np.array([any(f in seeds for f in _features(w)) for w in vocabulary], bool)
     truth = (seed[ids] & np.repeat(toxic, lengths)).astype(float)
     first = np.zeros(len(ids), bool)
@@ -110,11 +114,11 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 60) -> dict:
     seen = np.array([[((truth[pairs - 1] == a) & (truth[pairs] == b)).sum() for b in (0, 1)] for a in (0, 1)], float)
     weights, moves = np.zeros(WEIGHTS), np.zeros((2, 2))
     squares = np.full(WEIGHTS, 1e-8)
-    weight = lambda: np.bincount(word_of, weights[flat], len(slots))[ids] - 3
+    weight = lambda: np.bincount(word_of, weights[flat], len(vocabulary))[ids] - 3
     for _ in range(rounds):
         scores, factors = weight(), np.exp(moves)
         p, ahead, back = marginals(scores, lengths, factors)
-        slope = np.bincount(flat, np.bincount(ids, truth - p, len(slots))[word_of], WEIGHTS) - 0.01 * weights
+        slope = np.bincount(flat, np.bincount(ids, truth - p, len(vocabulary))[word_of], WEIGHTS) - 0.01 * weights
         squares += slope ** 2
         weights += 0.5 * slope / np.sqrt(squares)
         a, o = ahead[pairs - 1], np.exp(np.clip(scores[pairs], -30, 30)) * back[pairs]
