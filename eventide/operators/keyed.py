@@ -79,6 +79,24 @@ def abandoned_items(alerts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("items"), F.count_distinct("_a").alias("carts")))
 
 
+def product_funnel(shopper_events: DataFrame, cart_events: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per sku: product views, items put into carts, ordered and left behind, and the share left behind.
+
+    What was put into a cart and is in none of the ``alerts`` was ordered.
+    """
+    v = jsonx.parse_object(F.col("value").cast("string"))
+    read = shopper_events.select(v.alias("_v")).select(jsonx.get(F.col("_v"), "$.event").alias("event"),
+                                                       jsonx.get(F.col("_v"), "$.product.sku").alias("sku"))
+    views = (read.where((jsonx.as_text(F.col("event")) == "SHOPPER_VIEWED_PRODUCT") & jsonx.is_string(F.col("sku")))
+             .select(jsonx.as_text(F.col("sku")).alias("sku"), F.lit("views").alias("step")))
+    added = cart_events.where(F.col("event") == ADDED).select(F.explode("items").alias("sku"), F.lit("added").alias("step"))
+    left = alerts.select(F.explode("items").alias("sku"), F.lit("abandoned").alias("step"))
+    steps = [F.count(F.when(F.col("step") == s, 1)).alias(s) for s in ("views", "added", "abandoned")]
+    return (views.union(added).union(left).groupBy("sku").agg(*steps)
+            .select("sku", "views", "added", (F.col("added") - F.col("abandoned")).alias("ordered"), "abandoned",
+                    F.when(F.col("added") > 0, F.col("abandoned") / F.col("added")).alias("abandon_rate")))
+
+
 def word_events(lines: DataFrame, value: str = "value", ts: str = "timestamp") -> DataFrame:
     """One event per word of each line (split on single spaces, Java rules), with the line's time."""
     return lines.select(F.explode(space_words(F.col(value))).alias("word"), F.col(ts).alias("timestamp"))

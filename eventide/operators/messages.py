@@ -201,22 +201,23 @@ def approx_active_per_day(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct("vid", rsd).cast("double").alias("active")))
 
 
-def latest_value_reports(parsed: DataFrame) -> DataFrame:
+def latest_value_reports(parsed: DataFrame, *more: str) -> DataFrame:
     """Setting reports of ``/ro/values`` messages: one row per data element with uid and value.
 
     Input: ``with_message`` output with vid, resource, evt_time and the parse columns.
-    Output: vid, uid, value, evt_time and the ordering columns landed_at, file_name, line_no, pos.
+    Output: vid, uid, value, evt_time, the ordering columns landed_at, file_name, line_no, pos, and
+    the input columns named in ``more``.
     """
     rows = parsed.where((F.col("resource") == "/ro/values") & F.col("vid").isNotNull()
                         & F.col("evt_time").isNotNull())
     pairs = F.transform(F.col("_data"), lambda e, i: F.struct(
         i.alias("pos"), jsonx.as_text(jsonx.fields(e, ["uid", "value"])["uid"]).alias("uid"),
         jsonx.as_text(jsonx.fields(e, ["uid", "value"])["value"]).alias("value")))
-    return (rows.select("vid", "evt_time", "landed_at", "file_name", "line_no",
+    return (rows.select("vid", "evt_time", "landed_at", "file_name", "line_no", *more,
                         F.explode(pairs).alias("r"))
             .where(F.col("r.uid").isNotNull() & F.col("r.value").isNotNull())
             .select("vid", F.col("r.uid").alias("uid"), F.col("r.value").alias("value"), "evt_time",
-                    "landed_at", "file_name", "line_no", F.col("r.pos").alias("pos")))
+                    "landed_at", "file_name", "line_no", F.col("r.pos").alias("pos"), *more))
 
 
 LATEST_ORDER = ["evt_time", "landed_at", "file_name", "line_no", "pos"]

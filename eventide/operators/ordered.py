@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.session import ensure_checkpoint_dir
+
 HOUR_US = 3_600_000_000
 
 
@@ -72,3 +74,27 @@ def rank_in_key(df: DataFrame, keys: list[str], ts: str, tiebreak: list[str],
             .join(counts, [*keys, b], "left")
             .withColumn(out, (F.col("_before") + F.col("_local_rn")).cast("bigint"))
             .drop("_local_rn", "_before", b))
+
+
+def closest(df: DataFrame, keys: list[str], ts: str, value: Column, out: str, after: bool = False,
+            own: bool = False, bucket_us: int = HOUR_US) -> DataFrame:
+    """Add ``out``: the greatest ``value`` among rows of the key that come earlier than the row.
+
+    ``value`` starts with the time, so that the greatest is the latest; NULLs are passed over.
+    ``own`` also looks at rows of the same time, the row itself included. ``after`` looks the other
+    way, for the smallest ``value`` among later rows. Keys and times are not NULL. The rows are read
+    twice, so they are checkpointed first.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
+    at, pick = F.unix_micros(F.col(ts)), F.max
+    if after:
+        at, pick = -at, F.min
+    timed = df.withColumn("_at", at).withColumn("_bkt", F.floor(at / F.lit(bucket_us)).cast("bigint"))
+    nearby = (Window.partitionBy(*keys, "_bkt").orderBy("_at")
+              .rangeBetween(Window.unboundedPreceding, 0 if own else -1))
+    before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (timed.groupBy(*keys, "_bkt").agg(pick(value).alias("_best"))
+               .select(*keys, "_bkt", pick("_best").over(before).alias("_carry")))
+    return (timed.withColumn("_near", pick(value).over(nearby)).join(carried, [*keys, "_bkt"])
+            .withColumn(out, F.coalesce("_near", "_carry")).drop("_at", "_bkt", "_near", "_carry"))

@@ -98,10 +98,10 @@ class EnrichStage(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable,
         kind = dataset.schema[src].dataType
         if not isinstance(kind, StringType):
             raise TypeError(f"input column {src} must be string, not {kind.simpleString()}")
+        if dst in dataset.columns:
+            raise ValueError(f"output column {dst} already exists")
         spark = dataset.sparkSession
         nets = geo.materialize(geo.prepare_networks(spark.read.parquet(self.getOrDefault(self.networksPath))))
-        keep = dataset.columns
-        tagged = dataset.withColumn("_enrich_in", F.col(src))
-        out = enrichment.enrich(tagged, nets, self.getOrDefault(self.mode), value="_enrich_in")
-        return out.select(*keep, F.col("value").alias(dst)) if "value" not in keep else \
-            out.select(*[c for c in keep if c != "value"], F.col("value").alias(dst))
+        # the lookup adds columns of its own, so the input's stay packed until it is done
+        packed = dataset.select(F.struct(*[F.col(f"`{c}`") for c in dataset.columns]).alias("_row"), F.col(src).alias("value"))
+        return enrichment.enrich(packed, nets, self.getOrDefault(self.mode)).select("_row.*", F.col("value").alias(dst))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators import drift, history
 from eventide.operators import messages as msg
 from eventide.operators import validation as val
 from eventide.sources.tables import read_table
@@ -130,6 +131,21 @@ def appliance_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.latest_per_appliance(msg.registry_rows(parsed)).select(*msg.REGISTRY_COLUMNS)
 
 
+def appliance_value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which value each appliance setting held from when to when."""
+    return history.value_periods(_lines(spark, tables_dir))
+
+
+def firmware_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of messages with an error code per software version of the fleet."""
+    return history.version_error_rates(_lines(spark, tables_dir))
+
+
+def inbox_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and types found in the inbox, next to the declared schema."""
+    return drift.schema_drift(_lines(spark, tables_dir))
+
+
 def golden_outbox_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose counts differ between the outbox and the expected folder."""
     from eventide.operators.compare import line_diff

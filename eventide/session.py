@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -64,23 +67,18 @@ def ship_package(spark: SparkSession) -> None:
     this once per session: the package is zipped into the shared folder and added with
     ``addPyFile``, which also reaches executors that join later.
     """
-    import os
-    import zipfile
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{scratch_path(spark, 'pyfiles')}/eventide.zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        raise RuntimeError("ship_package needs a shared folder mounted on the driver")
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    path = os.path.join(root, name)
-                    zf.write(path, os.path.relpath(path, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(local)
+    package = Path(__file__).resolve().parent
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        for path in sorted(package.rglob("*.py")):
+            archive.write(path, path.relative_to(package.parent))
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{scratch_path(spark, 'pyfiles')}/eventide.zip")
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = files.create(target)
+    stream.write(bytearray(packed.getvalue()))
+    stream.close()
+    spark.sparkContext.addPyFile(files.makeQualified(target).toString())
     _SHIPPED.add(app)
