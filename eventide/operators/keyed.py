@@ -203,26 +203,25 @@ def warmup_means(readings: DataFrame, size: int = 10, min_count: int = 3) -> Dat
     return joined.select("station_id", row.alias("r")).select("station_id", "r.*")
 
 
-def late_readings(readings: DataFrame, delay_seconds: float = 120.0) -> DataFrame:
+def late_readings(readings: DataFrame, delay_seconds: float = 120.0, file: str = "file", row: str = "row",
+                  chunk_rows: int = 1_000_000) -> DataFrame:
     """Mark readings that arrive behind the watermark (max event time seen so far minus delay).
 
-    Arrival order is the table's row order within each file; the running maximum is computed
-    from per-partition maxima so that no single task sees the whole stream.
+    Readings arrive in the order of ``file``, a value that sorts as files landed, then of ``row``, the
+    position inside it. Each chunk of a file is ordered by itself; one row a chunk carries the
+    greatest time on to later ones.
     """
-    ordered = readings.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_seq", F.monotonically_increasing_id())
-    w = Window.partitionBy("_pid").orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
-    local = ordered.withColumn("_local_max", F.max("timestamp").over(w))
-    pmax = ordered.groupBy("_pid").agg(F.max("timestamp").alias("_pmax"))
-    before = pmax.select("_pid", F.max("_pmax").over(
-        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    seen = F.greatest(F.col("_local_max"), F.col("_carry"))
+    chunk = [file, "_chunk"]
+    chunked = readings.withColumn("_chunk", F.floor(F.col(row) / F.lit(chunk_rows)))
+    local = Window.partitionBy(*chunk).orderBy(row).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy(*chunk).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (chunked.groupBy(*chunk).agg(F.max("timestamp").alias("_max"))
+               .select(*chunk, F.max("_max").over(earlier).alias("_carry")))
+    seen = F.greatest(F.col("_seen"), F.col("_carry"))
     watermark = F.timestamp_micros(F.unix_micros(seen) - F.lit(int(delay_seconds * 1_000_000)))
-    return (local.join(F.broadcast(before), "_pid")
-            .select(F.col("stationId").alias("station_id"), "timestamp", "pressure", "temp",
-                    watermark.alias("watermark"),
-                    F.coalesce(F.col("timestamp") < watermark, F.lit(False)).alias("late"))
-            )
+    return (chunked.withColumn("_seen", F.max("timestamp").over(local)).join(carried, chunk)
+            .select(F.col("stationId").alias("station_id"), "timestamp", "pressure", "temp", watermark.alias("watermark"))
+            .withColumn("late", F.coalesce(F.col("timestamp") < F.col("watermark"), F.lit(False))))
 
 
 def station_daily_stats(readings: DataFrame) -> DataFrame:

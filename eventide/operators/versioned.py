@@ -29,6 +29,8 @@ class TableSpec:
     key: str = "uuid"
     partition: str = "partitionpath"
     order: list[str] = field(default_factory=lambda: ["ts", "fare", "rider", "driver"])
+    #: What decides between versions of several commits.
+    latest: list[str] = field(default_factory=lambda: [COMMIT])
 
 
 def resolve_commit(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -74,6 +76,11 @@ class VersionedTable:
         self._write(rows, commit, "append")
         return commit
 
+    def replace_commit(self, rows: DataFrame, commit: int) -> None:
+        """Write ``rows`` as one commit in place of an earlier try at it, so a repeat changes nothing."""
+        (resolve_commit(rows, self.spec).withColumn(FOLDER, F.col(self.spec.partition))
+         .write.mode("overwrite").partitionBy(FOLDER).parquet(f"{self.path}/{COMMIT}={commit}"))
+
     def log(self) -> DataFrame:
         return self.spark.read.parquet(self.path).drop(FOLDER)
 
@@ -86,7 +93,7 @@ class VersionedTable:
             log = log.where(F.col(COMMIT) <= F.lit(end))
         payload = F.struct(*[F.col(c) for c in log.columns])
         return (log.groupBy(self.spec.partition, self.spec.key)
-                .agg(F.max_by(payload, F.col(COMMIT)).alias("_w"))
+                .agg(F.max_by(payload, F.struct(*self.spec.latest)).alias("_w"))
                 .select("_w.*"))
 
     def commit_list(self, limit: int = 50) -> DataFrame:

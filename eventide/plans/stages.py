@@ -36,14 +36,15 @@ def regex_word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences and document counts of every word.
 
-    Counts are taken per (document, word) first, so a word repeated inside one document is one
-    row before the shuffle on the word.
+    A document's words are sorted in its row, so that one differing from the word before it is the
+    document's first of its kind. Only counts per word are shuffled.
     """
-    per_doc = (regex_word_tokens(spark, tables_dir)
-               .select("doc_id", F.explode("tokens").alias("word"))
-               .groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("n")))
-    return per_doc.groupBy("word").agg(F.sum("n").alias("occurrences"),
-                                       F.count(F.lit(1)).alias("docs"))
+    words = regex_word_tokens(spark, tables_dir).select(F.array_sort("tokens").alias("word"))
+    before = F.concat(F.array(F.lit(None).cast("string")), "word").alias("before")
+    return (words.select("word", before).select(F.explode(F.arrays_zip("word", "before")).alias("w"))
+            .where(F.col("w.word").isNotNull()).groupBy(F.col("w.word").alias("word"))
+            .agg(F.count(F.lit(1)).alias("occurrences"),
+                 F.count(F.when(~F.col("w.word").eqNullSafe(F.col("w.before")), 1)).alias("docs")))
 
 
 def tokenizer_chain() -> Pipeline:

@@ -1,7 +1,8 @@
 """Streaming jobs over the input tables, run to the end of the input and read back.
 
 Each job reads its table's files as a stream, keeps its checkpoint, control folder and output
-under a new run folder in the shared checkpoint area, and returns what the sink wrote.
+under a new run folder in the shared checkpoint area, and returns what the sink wrote. Jobs without
+timers take a ``run_dir``: called again with the same one, they go on where they stopped.
 """
 
 from __future__ import annotations
@@ -13,13 +14,16 @@ from eventide.operators import enrichment as enr
 from eventide.operators import keyed
 from eventide.operators import messages as msg
 from eventide.operators import validation as val
+from eventide.operators import versioned as vt
+from eventide.operators.messages import DEFAULT_TYPES
 from eventide.plans.device import SESSION_ID
 from eventide.plans.shopper import networks
 from eventide.plans.stages import save_and_reload_splitter
 from eventide.session import scratch_path
+from eventide.sources.inbox import inbox_lines
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming import jobs
-from eventide.streaming.runner import (StreamRun, batch_folders_sink, read_batches,
+from eventide.streaming.runner import (StreamRun, batch_folders_sink, make_folder, read_batches,
                                        read_latest_batch)
 
 # Replays tick every second and pause a little longer before the end markers, so every key's
@@ -29,8 +33,8 @@ REPLAY_PAUSE_S = 1.5
 ENRICH_COLUMNS = ["partition", "offset", "out_topic", "error", "country_code", "city", "value"]
 
 
-def _enrich_stream(spark: SparkSession, tables_dir: str, mode: str, name: str) -> DataFrame:
-    run = StreamRun(spark, scratch_path(spark, name))
+def _enrich_stream(spark: SparkSession, tables_dir: str, mode: str, name: str, run_dir: str | None) -> DataFrame:
+    run = StreamRun(spark, run_dir or scratch_path(spark, name))
     nets = networks(spark, tables_dir)  # parsed once, reused by every micro-batch
 
     def start():
@@ -42,24 +46,24 @@ def _enrich_stream(spark: SparkSession, tables_dir: str, mode: str, name: str) -
     return spark.read.parquet(run.out).select(*ENRICH_COLUMNS)
 
 
-def shopper_enrich_typed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def shopper_enrich_typed_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Typed enrichment of the shopper topic, routed into one folder per outcome topic."""
-    return _enrich_stream(spark, tables_dir, "typed", "enrich-typed")
+    return _enrich_stream(spark, tables_dir, "typed", "enrich-typed", run_dir)
 
 
-def shopper_enrich_open_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def shopper_enrich_open_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Open enrichment of the shopper topic, routed into one folder per outcome topic."""
-    return _enrich_stream(spark, tables_dir, "open", "enrich-open")
+    return _enrich_stream(spark, tables_dir, "open", "enrich-open", run_dir)
 
 
-def geo_enrich_file_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def geo_enrich_file_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Open enrichment of shopper events landing as files, one output folder per topic."""
-    return _enrich_stream(spark, tables_dir, "open", "enrich-files")
+    return _enrich_stream(spark, tables_dir, "open", "enrich-files", run_dir)
 
 
-def inbox_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+def inbox_split(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Messages of the chosen types, streamed through the saved and reloaded splitter stage."""
-    run = StreamRun(spark, scratch_path(spark, "inbox-split"))
+    run = StreamRun(spark, run_dir or scratch_path(spark, "inbox-split"))
     static = msg.drop_parse(msg.summary(read_table(spark, tables_dir, "device_lines")))
     model = save_and_reload_splitter(spark, static)
 
@@ -72,9 +76,10 @@ def inbox_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(run.out).select(*msg.SUMMARY)
 
 
-def inbox_mean_msgid_stream(spark: SparkSession, tables_dir: str, sid: int = SESSION_ID) -> DataFrame:
+def inbox_mean_msgid_stream(spark: SparkSession, tables_dir: str, sid: int = SESSION_ID,
+                            run_dir: str | None = None) -> DataFrame:
     """Running message count and mean message id per resource of one session (complete mode)."""
-    run = StreamRun(spark, scratch_path(spark, "inbox-means"))
+    run = StreamRun(spark, run_dir or scratch_path(spark, "inbox-means"))
 
     def start():
         lines = stream_table(spark, tables_dir, "device_lines")
@@ -88,9 +93,9 @@ def inbox_mean_msgid_stream(spark: SparkSession, tables_dir: str, sid: int = SES
     return read_latest_batch(spark, run.out)
 
 
-def inbox_validation_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def inbox_validation_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Validate landing lines; valid ones to an accepted folder by resource, others quarantined."""
-    run = StreamRun(spark, scratch_path(spark, "inbox-validation"))
+    run = StreamRun(spark, run_dir or scratch_path(spark, "inbox-validation"))
     accepted, quarantine = f"{run.out}/accepted", f"{run.out}/quarantine"
     cols = ["file_name", "line_no", "valid", "errors", "ro_profil", "resource"]
 
@@ -113,6 +118,52 @@ def inbox_validation_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return good.unionByName(bad)
 
 
+def inbox_folder_split(spark: SparkSession, inbox_dir: str, types: list[str] | None = None,
+                       run_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Copy messages of the wanted types from a folder of JSON-lines files to an outbox, as files land.
+
+    Returns an account of every file: its lines, those kept, other readable ones and unreadable ones.
+    The outbox is the folder ``out/outbox`` of the run.
+    """
+    run = StreamRun(spark, run_dir or scratch_path(spark, "folder-split"))
+    make_folder(spark, f"{run.out}/counts")
+    wanted = DEFAULT_TYPES if types is None else types
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        df.where("label = 'kept'").select("value").write.mode("overwrite").text(f"{run.out}/outbox/batch={batch_id:010d}")
+        counts = [F.count(F.when(F.col("label") == x, 1)).alias(x) for x in ("kept", "other", "unreadable")]
+        (df.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"), *counts)
+         .write.mode("overwrite").parquet(f"{run.out}/counts/batch={batch_id:010d}"))
+        df.unpersist()
+
+    def start():
+        parsed = msg.parse_lines(inbox_lines(spark, inbox_dir, stream=True, max_files=max_files))
+        listed = F.coalesce(msg.route_folder(parsed).isin(*wanted), F.lit(False))
+        label = F.when(F.col("_v").isNull(), "unreadable").when(listed, "kept").otherwise("other")
+        return (parsed.select("file_name", "value", label.alias("label")).writeStream.foreachBatch(write)
+                .option("checkpointLocation", run.checkpoint))
+    run.run(start)
+    return spark.read.schema("file_name string, lines long, kept long, other long, unreadable long").parquet(
+        f"{run.out}/counts").drop("batch")
+
+
+TRIP_ORDER = ["write_no", "ts", "fare", "rider", "driver", "begin_lon", "begin_lat", "end_lon", "end_lat"]
+
+
+def trip_writes_as_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
+    """The trip table after upserting writes that arrive in any order, cut into any batches."""
+    run = StreamRun(spark, run_dir or scratch_path(spark, "trip-stream"))
+    table = vt.VersionedTable(spark, run.out, vt.TableSpec(order=TRIP_ORDER, latest=TRIP_ORDER))
+
+    def start():
+        writes = stream_table(spark, tables_dir, "trip_writes", max_files)
+        return writes.writeStream.foreachBatch(table.replace_commit).option("checkpointLocation", run.checkpoint)
+    run.run(start)
+    return vt.trip_view(table.read().withColumn(vt.COMMIT, F.col("write_no")))
+
+
 def _keyed_run(spark, name, events_fn, job_fn, time_col, out_cols, pause_s=REPLAY_PAUSE_S,
                value_fn=None, mode="update"):
     """Run a keyed job over a replayed table, then flush it with end-of-input markers."""

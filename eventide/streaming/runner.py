@@ -21,7 +21,7 @@ from pyspark.sql.types import StructField, StructType
 END_OF_INPUT = datetime(2200, 1, 1)
 
 
-def _mkdirs(spark: SparkSession, path: str) -> None:
+def make_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
@@ -41,7 +41,7 @@ class StreamRun:
         self.checkpoint = f"{self.root}/checkpoint"
         self.control = f"{self.root}/control"
         self.out = f"{self.root}/out"
-        _mkdirs(spark, self.control)
+        make_folder(spark, self.control)
         from eventide.session import ship_package
         ship_package(spark)
 
