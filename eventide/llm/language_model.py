@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.rows import with_columns
-from eventide.llm.wordblocks import BLOCK_BYTES, annotate_by_word, summarise_words
+from eventide.llm.rows import small_batches, with_columns
+from eventide.llm.wordblocks import BLOCK_BYTES, Codes, annotate_by_word, numbered, summarise_words
+from eventide.session import scratch_path
 
 #: The most frequent words, which the network tells apart; others share a symbol for each class.
 FREQUENT = 2000
 #: Word classes. A word's class follows from its ending, so unseen words have one too.
 CLASSES = 64
 HIDDEN = 24
-#: Texts that the network's weights are fitted on, their greatest length, and steps of backpropagation.
-SAMPLE, SAMPLE_CHARS, WINDOW, LANES, EPOCHS = 2000, 20_000, 24, 64, 3
+#: Steps of backpropagation, stretches of text read side by side, and symbols of a piece of training text.
+WINDOW, LANES, PIECE = 24, 256, 250_000
+#: Times that the weights of all tasks are averaged in one pass over the training texts.
+ROUNDS = 8
+#: Symbols to train on: smaller corpora are read again for it, up to three times in all.
+ENOUGH = 3_000_000
 
 
 def words_of(text: str) -> list[bytes]:
@@ -164,45 +171,58 @@ class Network:
                 slope[at] += error @ p["w"][lo:hi]
         return out, slope
 
-    def train(self, stream: np.ndarray, rate: float = 0.01):
-        """Truncated backpropagation through windows of a stream of symbols; the state goes on."""
-        lanes = min(LANES, max(1, len(stream) // (40 * WINDOW)))
-        steps = (len(stream) - 1) // lanes
-        if steps < 1:
-            return
-        grid = np.stack([stream[i * steps:i * steps + steps + 1] for i in range(lanes)], axis=1)
+    def train(self, streams: Iterable[np.ndarray], rate: float) -> int:
+        """Truncated backpropagation through windows of streams of symbols; returns how many it read.
+
+        A stream is read in lanes side by side, which together cover all of it. Their states pass from
+        one window to the next.
+        """
         first = {k: np.zeros_like(v) for k, v in self.p.items()}
         second = {k: np.zeros_like(v) for k, v in self.p.items()}
-        done, planned = 0, EPOCHS * -(-steps // WINDOW)
-        for _ in range(EPOCHS):
+        done = read = 0
+        for stream in streams:
+            lanes = min(LANES, max(1, len(stream) // (40 * WINDOW)))
+            steps = -(-(len(stream) - 1) // lanes)
+            starts = np.minimum(np.arange(lanes) * steps, len(stream) - 1 - steps)
+            grid = stream[starts + np.arange(steps + 1)[:, None]].astype(np.int64)
             h = np.zeros((lanes, HIDDEN), np.float32)
+            read += len(stream) - 1
             for begin in range(0, steps, WINDOW):
-                symbols = grid[begin:begin + WINDOW + 1]
-                grads = {k: np.zeros_like(v) for k, v in self.p.items()}
-                states, saved = [], []
-                for row in symbols[:-1]:
-                    h, kept = self.step(row, h)
-                    states.append(h)
-                    saved.append(kept)
-                _, slopes = self.output(np.concatenate(states), symbols[1:].ravel(), grads)
-                slopes, back = slopes.reshape(len(states), lanes, HIDDEN), np.zeros_like(h)
-                for slope, (row, before, update, reset, new) in zip(slopes[::-1], saved[::-1]):
-                    back = back + slope
-                    d_new = back * update * (1 - new * new)
-                    d_held = d_new @ self.p["v"].T
-                    d_gates = np.concatenate([back * (new - before) * update * (1 - update),
-                                              d_held * before * reset * (1 - reset)], axis=1)
-                    grads["v"] += (reset * before).T @ d_new
-                    grads["u"] += before.T @ d_gates
-                    np.add.at(grads["x"], row, np.concatenate([d_gates, d_new], axis=1))
-                    back = back * (1 - update) + d_held * reset + d_gates @ self.p["u"].T
+                h, grads = self._slopes(grid[begin:begin + WINDOW + 1], h)
                 done += 1
-                for k, g in grads.items():  # Adam, with a rate that falls to a tenth
-                    g = np.clip(g / symbols[1:].size * 50, -5, 5)
+                for k, g in grads.items():  # Adam
+                    g = np.clip(g, -5, 5)
                     first[k] += 0.1 * (g - first[k])
                     second[k] += 0.001 * (g * g - second[k])
-                    self.p[k] -= (rate * (1 - 0.9 * done / planned) * first[k] / (1 - 0.9 ** done)
+                    self.p[k] -= (rate / (1 - 0.9 ** done) * first[k]
                                   / (np.sqrt(second[k] / (1 - 0.999 ** done)) + 1e-6)).astype(np.float32)
+        return read
+
+    def _slopes(self, symbols: np.ndarray, h: np.ndarray):
+        """The state after a window, and the slopes of its loss by all weights."""
+        grads = {k: np.zeros_like(v) for k, v in self.p.items()}
+        states, saved = [], []
+        for row in symbols[:-1]:
+            h, kept = self.step(row, h)
+            states.append(h)
+            saved.append(kept)
+        _, slopes = self.output(np.concatenate(states), symbols[1:].ravel(), grads)
+        slopes, back, inputs = slopes.reshape(len(states), *h.shape), np.zeros_like(h), []
+        for slope, (_, before, update, reset, new) in zip(slopes[::-1], saved[::-1]):
+            back = back + slope
+            d_new = back * update * (1 - new * new)
+            d_held = d_new @ self.p["v"].T
+            d_gates = np.concatenate([back * (new - before) * update * (1 - update),
+                                      d_held * before * reset * (1 - reset)], axis=1)
+            grads["v"] += (reset * before).T @ d_new
+            grads["u"] += before.T @ d_gates
+            inputs.append(np.concatenate([d_gates, d_new], axis=1))
+            back = back * (1 - update) + d_held * reset + d_gates @ self.p["u"].T
+        read = symbols[:-1].ravel()
+        order = np.argsort(read, kind="stable")
+        seen, starts = np.unique(read[order], return_index=True)
+        grads["x"][seen] = np.add.reduceat(np.concatenate(inputs[::-1])[order], starts)
+        return h, {k: g * np.float32(50 / symbols[1:].size) for k, g in grads.items()}
 
     def score(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The log-probability of each symbol of many texts, each read from its start to its end.
@@ -231,10 +251,83 @@ class Network:
         return out
 
 
-def _stream(texts: list[str], known: Vocabulary) -> np.ndarray:
-    end = int(known.starts[-1]) - 1
-    symbol = lambda w: known.symbols.get(w, known.starts[class_of(w)])
-    return np.array([end, *(s for x in texts for s in [*map(symbol, words_of(x)), end])], np.int64)
+def _pieces(df: DataFrame, text: str, known: Vocabulary) -> DataFrame:
+    """(round, symbols): all texts one after another as symbols, in pieces of one size, dealt to the rounds."""
+    shared = df.sparkSession.sparkContext.broadcast(known)
+
+    def encode(batches):
+        known = shared.value
+        end = int(known.starts[-1]) - 1
+        number, rest = TaskContext.get().partitionId(), np.array([end], np.int16)
+
+        def piece(symbols):
+            return pa.RecordBatch.from_arrays([pa.array([number % ROUNDS], pa.int32()), pa.array([symbols.tobytes()], pa.binary())],
+                                              names=["round", "symbols"])
+
+        for batch in batches:
+            words = Codes()
+            codes, ends = numbered([words_of(x or "") for x in batch.column(0).to_pylist()], words)
+            symbol = np.array([known.symbols.get(w, known.starts[class_of(w)]) for w in words], np.int16)
+            rest = np.concatenate([rest, np.insert(symbol[codes], ends[1:], end)])
+            while len(rest) > PIECE:
+                yield piece(rest[:PIECE + 1])  # the last symbol is also what the next piece starts from
+                number, rest = number + 1, rest[PIECE:]
+        if len(rest) > 1:
+            yield piece(rest)
+
+    small_batches(df)
+    schema = "round int, symbols binary"
+    path = scratch_path(df.sparkSession, "symbols")
+    df.select(text).mapInArrow(encode, schema).write.partitionBy("round").parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path)
+
+
+def fit(df: DataFrame, text: str, known: Vocabulary, rate: float = 0.01) -> Network:
+    """A network trained on every text of ``df``.
+
+    In each round all tasks start from the same weights, and each trains on its share of the round's
+    texts. The next round starts from their mean, weighted by the symbols read. Sums are of whole
+    numbers, so that the order in which tasks end does not matter.
+    """
+    network = Network(known.starts)
+    if not known.texts:
+        return network
+    pieces = _pieces(df, text, known)
+    rounds = sorted(r["round"] for r in pieces.select("round").distinct().collect())
+    rounds *= min(3, -(-ENOUGH // known.tokens))
+    unit = 1 << 16
+
+    def round_of(shared, rate):
+        def learn(batches):
+            own = shared.value
+            read = own.train((np.frombuffer(x.as_buffer(), np.int16) for batch in batches for x in batch.column(0)), rate)
+            if read:
+                sums = [np.rint(w.ravel().astype(float) * read * unit).astype(np.int64) for w in own.p.values()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(own.p)), pa.array([read] * len(sums)), pa.array([x.tobytes() for x in sums], pa.binary())],
+                    names=["name", "read", "sums"])
+        return learn
+
+    def add(batches):
+        found: dict = {}
+        for batch in batches:
+            for name, read, sums in zip(*(batch.column(k) for k in ("name", "read", "sums"))):
+                n, total = found.get(name.as_py(), (0, 0))
+                found[name.as_py()] = n + read.as_py(), total + np.frombuffer(sums.as_buffer(), np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(found), pa.string()), pa.array([n for n, _ in found.values()], pa.int64()),
+             pa.array([x.tobytes() for _, x in found.values()], pa.binary())], names=["name", "read", "sums"])
+
+    schema = "name string, read long, sums binary"
+    for done, number in enumerate(rounds):
+        shared = df.sparkSession.sparkContext.broadcast(network)
+        learn = round_of(shared, rate * (1 - 0.9 * done / len(rounds)))
+        found = pieces.where(F.col("round") == number).select("symbols").mapInArrow(learn, schema)
+        for r in found.repartition(len(network.p), "name").mapInArrow(add, schema).collect():
+            mean = np.frombuffer(r.sums, np.int64) / (r.read * unit)
+            network.p[r.name] = mean.reshape(network.p[r.name].shape).astype(np.float32)
+        shared.unpersist()
+    return network
 
 
 def score_texts(df: DataFrame, train: str, text: str = "text") -> DataFrame:
@@ -243,18 +336,14 @@ def score_texts(df: DataFrame, train: str, text: str = "text") -> DataFrame:
     New columns: ``n_tokens``, words and one end; ``n_known``, those seen in training;
     ``train_tokens``; ``base_score``, by smoothed word counts; ``score``, by the network. It predicts
     a word's class from its ending, then the word; a word beyond the ``FREQUENT`` ones shares its
-    class's symbol in proportion to its smoothed count. Counts cover all rows whose boolean column
-    ``train`` is true, the network's weights a sample of them: ``SAMPLE`` texts of up to
-    ``SAMPLE_CHARS`` characters, by the order of their hashes. A null or empty text is its end alone.
+    class's symbol in proportion to its smoothed count. Both the counts and the network's weights are
+    learned from all rows whose boolean column ``train`` is true. A null or empty text is its end alone.
     A null in ``train`` is false. Without training rows every word has the same count, none.
     """
     new = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     df = df.drop(*new).withColumn(train, F.coalesce(F.col(train), F.lit(False)))
     known = vocabulary(df, text, train)
-    network = Network(known.starts)
-    sample = (df.where(F.col(train) & (F.length(text) <= SAMPLE_CHARS)).select(F.col(text).alias("text")).distinct()
-              .orderBy(F.xxhash64("text"), "text").limit(SAMPLE).collect())
-    network.train(_stream([r.text for r in sample], known))
+    network = fit(df.where(F.col(train)), text, known)
     shared = df.sparkSession.sparkContext.broadcast((known, network))  # a few hundred kilobytes
 
     def resolve(asked):
