@@ -35,9 +35,9 @@ def find_overlaps(docs: DataFrame, tests: DataFrame, id: str = "doc_id", text: s
     """(id, test_id, n_words, agreement): documents that hold a passage of a test item.
 
     A seed hashes six of eight neighbouring words. Where a document and an item share seeds at one
-    offset, the stretch of the item from the first to the last of them, widened to ``words`` words
-    if it is shorter and the item has them, is laid over the document's words. The pair is reported
-    if at least the share ``least`` of them are the same. Items of fewer than eight words are too
+    offset, the item is laid over the document's words there. The pair is reported if at least the
+    share ``least`` of the words are the same, either from the first shared seed to the last or in any
+    ``words`` neighbouring words around them (the whole item if it is shorter). Items of fewer than eight words are too
     short to tell and are never reported; null texts have no words. Repeated rows of either table
     give one row. Test seeds go out by broadcast, in several passes if they are many.
     """
@@ -54,15 +54,24 @@ def find_overlaps(docs: DataFrame, tests: DataFrame, id: str = "doc_id", text: s
     found = (reduce(DataFrame.unionByName, map(hits, range(passes)))
              .groupBy("doc", "item", (F.col("at") - F.col("place")).alias("offset"))
              .agg(F.min("place").alias("first"), (F.max("place") + SPAN).alias("end")))
-    wide = F.greatest(F.least(F.lit(words), F.size("words")) - (F.col("end") - F.col("first")), F.lit(0))
+    window = F.least(F.lit(max(words, SPAN)), F.size("words"))
     laid = (found.join(tests, "item")
-            .select("doc", "test", "offset", F.greatest(F.col("first") - wide, F.lit(0)).alias("first"),
-                    F.least(F.col("end") + wide, F.size("words")).alias("end"), F.col("words").alias("passage")))
+            .select("doc", "test", "offset", "first", "end", window.alias("window"), F.col("words").alias("passage"),
+                    F.greatest(F.col("first") + SPAN - window, F.lit(0)).alias("begin"),
+                    F.least(F.col("end") - SPAN + window, F.size("words")).alias("stop")))
     both = laid.join(docs.withColumnRenamed("doc", "of"), F.col("doc").eqNullSafe(F.col("of")))
     both = both.withColumn("words", word_list(F.col("text")))
-    same = F.size(F.filter(F.sequence("first", F.col("end") - 1), lambda i: F.get("passage", i).eqNullSafe(
+    both = both.withColumn("same", F.transform(F.sequence("begin", F.col("stop") - 1), lambda i: F.get("passage", i).eqNullSafe(
         F.when(F.col("offset") + i >= 0, F.get("words", F.col("offset") + i)))))
+
+    def judged(start: Column, length: Column) -> Column:
+        same = F.size(F.filter(F.slice("same", start + 1, length), lambda x: x))
+        return F.struct((same / length).alias("agreement"), length.alias("n_words"))
+
     length = F.col("end") - F.col("first")
-    return (both.select("doc", "test", F.struct((same / length).alias("agreement"), length.alias("n_words")).alias("best"))
+    whole = judged(F.col("first") - F.col("begin"), length)
+    windows = F.transform(F.sequence(F.lit(0), F.size("same") - F.col("window")), lambda i: judged(i, F.col("window")))
+    best = F.when((length >= F.col("window")) & (whole["agreement"] >= least), whole).otherwise(F.array_max(windows))
+    return (both.select("doc", "test", best.alias("best"))
             .where(F.col("best.agreement") >= least).groupBy("doc", "test").agg(F.max("best").alias("best"))
             .select(F.col("doc").alias(id), F.col("test").alias(test_id), "best.n_words", "best.agreement"))
