@@ -1,4 +1,4 @@
-"""Finding credentials in texts: sure forms by pattern, weak ones only beside their other parts."""
+"""Finding credentials in texts: sure forms by pattern, weak ones only beside who they belong to."""
 
 from __future__ import annotations
 
@@ -22,21 +22,21 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: Parts that mean nothing alone: who logs in, a value that looks generated, and where.
 IDENTIFIER = re.compile(r"""\b(?:user(?:name)?|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}""",
                         re.ASCII | re.IGNORECASE)
-CREDENTIAL = re.compile(r"(?<![\w+/=.-])(?=[^\W_]*[0-9])(?=[^\WA-Z_]*[A-Z])(?=[^\Wa-z_]*[a-z])[\w+/=-]{16,}", re.ASCII)
+CREDENTIAL = re.compile(r"(?<![\w+/=.-])(?<!:(?=//))(?=[\w+/=-]*[0-9])(?=[\w+/=-]*[A-Z])(?=[\w+/=-]*[a-z])[\w+/=-]{16,}", re.ASCII)
 ENDPOINT = re.compile(r"\b(?:[a-z][a-z0-9+.-]*://[^\s\"'<>]+|(?:[a-z0-9-]+\.)+[a-z]{2,}:[0-9]{2,5}\b)",
                       re.ASCII | re.IGNORECASE)
 
 
 def _linked(text: str, base: list[tuple[int, int, int]], reach: int) -> list[tuple[int, int, int]]:
-    """Weak parts with a complementary part of both other types within ``reach`` code points."""
+    """Generated-looking values with an identifier within ``reach`` code points, and the parts around them."""
     who = [m.span() for m in IDENTIFIER.finditer(text)]
     who += [(a, b) for a, b, kind in base if kind == 1]
     if not who:
         return []
-    where = [m.span() for m in ENDPOINT.finditer(text)]
-    if not where:
-        return []
     what = [m.span() for m in CREDENTIAL.finditer(text)]
+    if not what:
+        return []
+    where = [m.span() for m in ENDPOINT.finditer(text)]
     parts = {3: sorted(who), 4: what, 5: where}
     starts = {kind: [a for a, _ in spans] for kind, spans in parts.items()}
     taken = sorted((a, b) for a, b, _ in base)
@@ -45,10 +45,11 @@ def _linked(text: str, base: list[tuple[int, int, int]], reach: int) -> list[tup
         at = bisect_right(taken, (a, len(text)))
         if any(x < b and a < y for x, y in taken[max(0, at - 1): at + 1]):
             continue
-        near = {kind: (bisect_left(starts[kind], a - reach), bisect_right(starts[kind], b + reach)) for kind in (3, 5)}
-        if all(lo < hi for lo, hi in near.values()):
+        near = {kind: parts[kind][bisect_left(starts[kind], a - reach):bisect_right(starts[kind], b + reach)] for kind in (3, 5)}
+        # the value of an identifier is no secret of its own, unless an endpoint shows that it lets someone in
+        if near[3] and near[5] or any(y <= a or b <= x for x, y in near[3]):
             out.add((a, b, 4))
-            out.update((*span, kind) for kind, (lo, hi) in near.items() for span in parts[kind][lo:hi])
+            out.update((*span, kind) for kind, spans in near.items() for span in spans)
     known = {(a, b) for a, b, _ in base}
     return [x for x in out if x[:2] not in known]
 
@@ -67,8 +68,8 @@ def find_secrets(df: DataFrame, text: str = "text", secrets: str = "secrets", re
     """``df`` with an array of findings (kind, start, end in code points, end exclusive) per text.
 
     Named assignments, access keys and long hex runs are always reported. A generated-looking value
-    is reported only if an access identifier and an endpoint start within ``reach`` code points of
-    it, and they are reported with it. Null and empty texts have no findings; rows are kept as they
+    is reported only if an access identifier starts within ``reach`` code points of it. Identifiers
+    and endpoints that close are reported with it. Null and empty texts have no findings; rows are kept as they
     are; an input column named ``secrets`` is replaced.
     """
     df = df.drop(secrets)
