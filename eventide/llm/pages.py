@@ -20,11 +20,15 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose text no reader sees as text.
 HIDDEN = frozenset("script style title template noscript svg math iframe object select option button textarea".split())
 #: Elements, and words of class, id and role names, that mark what surrounds an article.
-AROUND = frozenset("nav footer aside form menu dialog".split())
+AROUND = frozenset("nav footer aside menu dialog".split())
 AROUND_NAMES = frozenset("""ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary
 consent cookie cookies disclaimer disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice
 notification popup promo related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
-#: The same for the article itself.
+#: Those whose inner articles are not the page's own.
+APART_NAMES = frozenset("comment comments disqus related".split())
+#: Names that tell how a page is laid out, not what an element holds.
+LAYOUT = re.compile(r"(?<![\w-])(?:has|with|without|no)-[\w-]+")
+#: Elements, and words of those names, that mark the article itself.
 WITHIN = frozenset("article main".split())
 WITHIN_NAMES = frozenset("article content entry main post story".split())
 
@@ -35,13 +39,23 @@ LABELLED = (
     (-1, 14, 0.1, 60, 0.0, 0, 0.0, 0), (-1, 45, 0.0, 70, 0.0, 30, 0.0, 0), (-1, 80, 0.0, 9, 0.0, 75, 0.0, 0),
     (-1, 6, 0.5, 35, 0.0, 3, 1.0, 0), (-1, 25, 0.0, 3, 0.9, 20, 0.1, 0), (-1, 110, 0.02, 50, 0.0, 4, 1.0, 0),
     (-1, 60, 0.0, 50, 0.0, 55, 0.0, 0), (-1, 20, 0.0, 100, 0.0, 90, 0.0, 0), (-1, 35, 0.0, 40, 0.0, 65, 0.0, 0),
-    (-1, 12, 0.0, 5, 0.0, 60, 0.0, 0), (-1, 90, 0.0, 30, 0.0, 45, 0.0, 0), (-1, 150, 0.0, 80, 0.0, 120, 0.0, 0),
+    (-1, 12, 0.0, 5, 0.0, 60, 0.0, 0), (-1, 90, 0.0, 30, 0.0, 45, 0.0, 0), (-1, 150, 0.0, 80, 0.0, 120, 0.0, 1),
+    (-1, 170, 0.0, 110, 0.0, 95, 0.0, 1), (-1, 210, 0.02, 90, 0.0, 140, 0.0, 1), (-1, 160, 0.6, 90, 0.5, 100, 0.7, 0),
+    (-1, 3, 1.0, 2, 1.0, 140, 0.0, 0), (-1, 12, 0.0, 5, 0.0, 160, 0.0, 0), (-1, 40, 0.0, 60, 0.0, 130, 0.0, 0),
+    (-1, 220, 0.0, 4, 1.0, 3, 1.0, 0), (-1, 175, 0.0, 6, 0.0, 8, 0.5, 0), (-1, 190, 0.8, 120, 0.9, 115, 0.8, 0),
+    (-1, 120, 0.0, 90, 0.0, 110, 0.0, 0), (-1, 135, 0.0, 100, 0.0, 95, 0.0, 0), (-1, 95, 0.0, 125, 0.0, 140, 0.0, 0),
     (-1, 50, 0.0, 0, 0.0, 80, 0.0, 0), (-1, 3, 0.0, 66, 0.0, 95, 0.0, 0), (-1, 28, 0.0, 45, 0.0, 43, 0.0, 0),
     (1, 8, 0.0, 9, 0.0, 40, 0.0, 1), (1, 2, 0.0, 55, 0.0, 60, 0.0, 1), (1, 1, 0.0, 1, 0.0, 0, 0.0, 1),
     (1, 130, 0.03, 8, 0.0, 90, 0.0, 1), (1, 35, 0.4, 60, 0.0, 44, 0.0, 1), (1, 3, 1.0, 30, 0.0, 26, 0.0, 1),
     (1, 12, 0.0, 1, 1.0, 7, 0.0, 1), (1, 5, 0.0, 2, 1.0, 2, 1.0, 1), (1, 70, 0.0, 12, 0.0, 3, 1.0, 1),
+    (1, 3, 1.0, 4, 1.0, 2, 1.0, 0), (1, 2, 1.0, 60, 0.0, 3, 1.0, 0), (1, 4, 1.0, 3, 1.0, 50, 0.0, 0),
+    (1, 7, 0.9, 5, 1.0, 6, 1.0, 0), (1, 3, 1.0, 2, 1.0, 0, 0.0, 0), (1, 2, 1.0, 8, 0.0, 2, 1.0, 0),
+    (1, 4, 1.0, 45, 0.0, 0, 0.0, 1), (1, 6, 1.0, 9, 0.0, 70, 0.0, 1), (1, 20, 0.5, 3, 1.0, 40, 0.0, 1),
+    (1, 5, 1.0, 40, 0.0, 4, 1.0, 0), (1, 2, 1.0, 35, 0.0, 40, 0.0, 1), (1, 9, 1.0, 70, 0.0, 6, 1.0, 0),
     (0, 90, 0.0, 60, 0.0, 75, 0.0, 1), (0, 40, 0.05, 7, 0.0, 55, 0.0, 1), (0, 28, 0.0, 33, 0.0, 4, 1.0, 1),
     (0, 7, 0.0, 2, 1.0, 60, 0.0, 1), (0, 4, 0.0, 48, 0.0, 52, 0.1, 1), (0, 22, 0.1, 3, 0.0, 24, 0.0, 1),
+    (0, 220, 0.0, 6, 0.0, 5, 1.0, 1), (0, 180, 0.9, 40, 0.8, 60, 0.9, 0),
+    (0, 60, 0.0, 50, 0.0, 0, 0.0, 1), (0, 45, 0.0, 30, 0.0, 2, 1.0, 1), (0, 25, 0.0, 60, 0.0, 1, 1.0, 1), (0, 40, 0.0, 0, 0.0, 0, 0.0, 1),
     (0, 1, 1.0, 1, 1.0, 1, 1.0, 0), (0, 3, 1.0, 40, 0.0, 4, 1.0, 0), (0, 18, 0.8, 5, 1.0, 6, 0.9, 0),
     (0, 5, 0.9, 0, 0.0, 30, 0.0, 0), (0, 30, 0.7, 50, 0.0, 12, 0.8, 0), (0, 2, 1.0, 80, 0.0, 70, 0.0, 0),
     (0, 4, 0.0, 2, 1.0, 3, 1.0, 0), (0, 6, 0.0, 3, 1.0, 0, 0.0, 0), (0, 5, 0.2, 6, 0.8, 2, 1.0, 0),
@@ -58,6 +72,7 @@ class _Blocks(HTMLParser):
         self.words: list[str] = []
         self.linked = 0
         self.zone, self.hidden = 0, False
+        self.apart = 0  # open elements, up to the outermost whose articles are not the page's own
 
     def cut(self):
         text = " ".join("".join(self.words).split())
@@ -73,11 +88,16 @@ class _Blocks(HTMLParser):
         if tag in VOID:
             return
         self.open.append((tag, self.zone, self.hidden))
-        names = set(re.findall(r"[a-z]+", " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()))
+        named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
+        names = set(re.findall(r"[a-z]+", LAYOUT.sub("", named))) if tag not in ("html", "body") else set()
         if tag in AROUND or names & AROUND_NAMES or tag == "header" and self.zone < 1:
             self.zone = -1
-        elif self.zone >= 0 and (tag in WITHIN or names & WITHIN_NAMES):
+            if not self.apart and (tag in AROUND or names & APART_NAMES):
+                self.apart = len(self.open)
+        elif tag == "main" or tag in WITHIN and not self.apart or self.zone >= 0 and names & WITHIN_NAMES:
             self.zone = 1
+        elif tag == "form":  # some wrap a whole page
+            self.zone = min(self.zone, 0)
         self.hidden = self.hidden or tag in HIDDEN or any(k == "hidden" for k, _ in attrs)
 
     def handle_startendtag(self, tag, attrs):
@@ -94,6 +114,7 @@ class _Blocks(HTMLParser):
                     break
                 _, self.zone, self.hidden = self.open[n]
                 del self.open[n:]
+                self.apart = self.apart if self.apart <= n else 0
                 break
 
     def handle_data(self, data):
