@@ -24,9 +24,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document of smallest id in each near-duplicate group; documents without an id stay."""
-    groups = simhash.near_duplicate_groups(docs, words=4, max_bits=4)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each near-duplicate group: that of smallest id, and one without an id only if none has one."""
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    keyed = rows.select("text", F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row").alias("key"))
+    groups = simhash.near_duplicate_groups(keyed, id="key", words=4, max_bits=4)
+    kept = groups.where("key._row = component_id._row").select("key._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
