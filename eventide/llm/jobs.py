@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import bpe, chat, credentials, decontaminate, language_model, neighbours, pages, repeats, simhash, toxicity
+from eventide.llm import (alignment, bpe, chat, credentials, decontaminate, language_model, neighbours, pages, repeats, repetition,
+                          simhash, toxicity)
 from eventide.sources.tables import read_table
 
 
@@ -96,3 +97,19 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return cut.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each document is long enough and repeats little enough to keep, with the counts behind it."""
+    found = repetition.measure_repetition(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+                        (~failed & repetition.repeats_little()).alias("kept"), "line_share", "word_shares")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary lie over every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    tokenizers = alignment.read_tokenizers(spark, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    found = alignment.align_tokens(read_table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizers)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
