@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import (alignment, bpe, chat, credentials, decontaminate, language_model, neighbours, pages, repeats, repetition,
-                          simhash, toxicity)
+from eventide.llm import (alignment, bpe, chat, credentials, decontaminate, language_model, neighbours, pages, periods, repeats,
+                          repetition, simhash, toxicity)
 from eventide.sources.tables import read_table
 
 
@@ -113,3 +113,17 @@ def token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
     tokenizers = alignment.read_tokenizers(spark, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
     found = alignment.align_tokens(read_table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizers)
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, with digests of all its runs and of the text without them."""
+    found = periods.collapse_runs(docs.select("doc_id", "text"))
+    # the longest run comes first, of equals the one that starts first, then that of smallest period
+    order = F.array_sort(F.transform("runs", lambda x: F.struct((-x["length"]).alias("less"), x["start"].alias("start"), x["period"].alias("period"))))
+    line = F.array_join(F.transform("runs", lambda x: F.concat_ws(",", x["start"], x["length"], x["period"])), "\n")
+    longest = found.withColumn("_run", F.get(order, F.lit(0)))
+    return longest.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("_run.start").alias("start"), (-F.col("_run.less")).alias("length"),
+        F.col("_run.period").alias("period"), F.floor(-1000 * F.col("_run.less") / F.col("_run.period")).alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(line, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
