@@ -53,7 +53,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labels; the rest is held out."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").where(fold("doc_id", 3) != 1)
-    model = toxicity.fit(docs.join(labels, "doc_id"))
+    model = toxicity.fit(docs, labels)
     return toxicity.score(docs, model).select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.7).cast("int").alias("predicted"), "toxic_spans")

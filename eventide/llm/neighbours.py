@@ -61,7 +61,7 @@ def nearest(df: DataFrame, queries: DataFrame, id: str = "vec_id", vector: str =
     and into ``probes`` - 1 others a table, in the order in which they are likeliest to hold a near
     vector. Candidates of all tables are scored exactly, in double precision on the original values;
     ties go to the smaller id. Equal vectors are hashed and scored once. Vectors that are null, empty,
-    zero, of another length than the first, or that hold a null or a value that is not finite take no
+    zero, of another length than most, or that hold a null or a value that is not finite take no
     part; nor does a null id. A query is never its own neighbour. Repeated ids count once.
 
     The defaults suit vectors whose nearest others are far off (cosines of 0.3 to 0.5); closer ones
@@ -75,10 +75,10 @@ def nearest(df: DataFrame, queries: DataFrame, id: str = "vec_id", vector: str =
         return rows.select(F.col(id).alias("id"), values.alias("v")).where(F.col("id").isNotNull() & fit)
 
     rows, asked = clean(df), clean(queries)
-    first = rows.select(F.size("v")).first()
-    if first is None:
+    most = rows.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    if most is None:
         return spark.createDataFrame([], f"query_id long, rank int, `{id}` long, score double")
-    size = first[0]
+    size = most["size"]
     # of equal vectors, no query needs more than the k smallest ids beside its own
     few = Window.partitionBy("v").orderBy("id")
     members = saved(rows.where(F.size("v") == size).distinct().withColumn("n", F.row_number().over(few))

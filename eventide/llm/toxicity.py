@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.rows import small_batches, with_columns
+from eventide.llm.rows import saved, small_batches, with_columns
 from eventide.llm.wordblocks import BLOCK_BYTES, blocks
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -143,17 +143,22 @@ def document_facts(p: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.stack([np.log(np.maximum(np.diff(ends), 0) + 0.05), np.log1p(lengths) / 10, np.ones(len(lengths))], axis=1)
 
 
-def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> dict:
-    """A model from rows with a 0/1 label; those without label or text are left out.
+def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> dict:
+    """A model from texts and their 0/1 labels, joined by ``id``; those without label or text are left out.
 
     Training takes at most ``SAMPLE`` texts of each class, of up to ``SAMPLE_CHARS`` characters, by the
-    order of their hashes. Without both classes every text scores the same.
+    order of their hashes; equal texts count once. Without both classes every text scores the same.
+    They are chosen by ids and hashes, so that only the chosen texts leave the documents.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(toxic).alias("toxic")).where(
-        (F.length("text") <= SAMPLE_CHARS) & F.col("toxic").isin(0, 1)).distinct()
-    sample = [r for label in (0, 1) for r in rows.where(F.col("toxic") == label)
-              .orderBy(F.xxhash64("text"), "text").limit(SAMPLE).collect()]
-    return train([r.text for r in sample], np.array([r.toxic == 1 for r in sample], bool))
+    docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).withColumn("hash", F.xxhash64("text"))
+    labels = labels.select(F.col(id).alias("id"), F.col(toxic).alias("toxic")).where(F.col("toxic").isin(0, 1))
+    known = saved(docs.where(F.length("text") <= SAMPLE_CHARS).select("id", "hash").join(labels, "id")
+                  .groupBy("toxic", "hash").agg(F.min("id").alias("id")), "labelled")
+    clean, bad = (known.where(F.col("toxic") == n).orderBy("hash").limit(SAMPLE) for n in (0, 1))
+    chosen = clean.union(bad)
+    # at most 2 * SAMPLE ids; the rows are put in order again, so that training is repeatable
+    sample = sorted({(r.toxic, r.hash, r.text) for r in docs.join(F.broadcast(chosen), ["id", "hash"]).collect()})
+    return train([x for _, _, x in sample], np.array([label == 1 for label, _, _ in sample], bool))
 
 
 def score(df: DataFrame, model: dict, text: str = "text", toxicity: str = "toxicity", spans: str = "toxic_spans") -> DataFrame:
@@ -177,7 +182,7 @@ def score(df: DataFrame, model: dict, text: str = "text", toxicity: str = "toxic
 
         known = Scores()
         # many texts at once, since the field goes through them side by side
-        for _, rows in blocks(batches, text, 2 * BLOCK_BYTES):
+        for _, rows in blocks(batches, text, BLOCK_BYTES):
             batch = rows.combine_chunks().to_batches()[0]
             texts = batch.column(text).to_pylist()
             parts = []
