@@ -1,7 +1,7 @@
 """Cleans the documents of a folder for training and encodes them, stage by stage.
 
 Each stage takes (spark, docs, tables_dir) and works on all rows that the one before it kept. All but
-the last return the columns of ``documents``. Rows that share an id are one document.
+the last return the columns of ``documents``.
 """
 
 from __future__ import annotations
@@ -19,13 +19,18 @@ from eventide.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that score below 0.7 for toxicity, as the labels teach it; those without text stay."""
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(docs, labels)
     return toxicity.score(docs, model, toxicity="_toxicity", spans="_spans").where("_toxicity < 0.7").select(*docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row in ``_row``, written so that it never changes."""
+    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One row of each near-duplicate group: that of smallest id, and one without an id only if none has one."""
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    rows = numbered(docs)
     keyed = rows.select("text", F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row").alias("key"))
     groups = simhash.near_duplicate_groups(keyed, id="key", words=4, max_bits=4)
     kept = groups.where("key._row = component_id._row").select("key._row")
@@ -33,9 +38,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    leaks = decontaminate.find_overlaps(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no passage of a benchmark item; each row is judged by itself, also without an id."""
+    rows = numbered(docs)
+    leaks = decontaminate.find_overlaps(rows, read_table(spark, tables_dir, "benchmark"), id="_row")
+    return rows.join(leaks.select("_row").distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
