@@ -1,15 +1,19 @@
 """Streaming jobs over the input tables, run to the end of the input and read back.
 
-Each job reads its table's files as a stream, keeps its checkpoint, control folder and output
-under a new run folder in the shared checkpoint area, and returns what the sink wrote. Jobs without
-timers take a ``run_dir``: called again with the same one, they go on where they stopped.
+Each job reads its table's files as a stream, keeps its checkpoint, state, control folder and output
+under a run folder, and returns what the sink wrote. Called again with the same ``run_dir``, a job goes on
+where it stopped; without one it gets a new folder in the shared checkpoint area. Results of keyed jobs
+equal those of their batch twins, also for rows that arrive very late.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.timex import plus_seconds
 from eventide.operators import enrichment as enr
 from eventide.operators import keyed
 from eventide.operators import messages as msg
@@ -23,13 +27,10 @@ from eventide.session import scratch_path
 from eventide.sources.inbox import inbox_lines
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming import jobs
+from eventide.streaming.repair import with_late_rows
 from eventide.streaming.runner import (StreamRun, batch_folders_sink, make_folder, read_batches,
                                        read_latest_batch)
 
-# Replays tick every second and pause a little longer before the end markers, so every key's
-# processing-time timer has expired when the markers lift the watermark.
-REPLAY_TICK = "1 second"
-REPLAY_PAUSE_S = 1.5
 ENRICH_COLUMNS = ["partition", "offset", "out_topic", "error", "country_code", "city", "value"]
 
 
@@ -164,29 +165,33 @@ def trip_writes_as_stream(spark: SparkSession, tables_dir: str, run_dir: str | N
     return vt.trip_view(table.read().withColumn(vt.COMMIT, F.col("write_no")))
 
 
-def _keyed_run(spark, name, events_fn, job_fn, time_col, out_cols, pause_s=REPLAY_PAUSE_S,
-               value_fn=None, mode="update"):
-    """Run a keyed job over a replayed table, then flush it with end-of-input markers."""
-    run = StreamRun(spark, scratch_path(spark, name))
-    schema = events_fn().schema
-
-    def start():
-        events = events_fn().unionByName(run.control_stream(schema))
-        out = job_fn(events)
-        if value_fn is not None:
-            out = out.withColumn("value", value_fn())
-        return (out.writeStream.outputMode(mode).foreachBatch(batch_folders_sink(run.out))
-                .option("checkpointLocation", run.checkpoint))
-    run.run(start, drain=True)
-    run.flush(start, schema, time_col, pause_s)
-    return read_batches(spark, run.out).select(*out_cols)
+def _keyed_run(spark: SparkSession, tables_dir: str, name: str, table: str, decode: Callable[[DataFrame], DataFrame],
+               job: Callable[[DataFrame], DataFrame], ts: str, run_dir: str | None, close: bool) -> tuple[DataFrame, DataFrame]:
+    """Runs a keyed job over what has landed of a table; returns its results and its late rows so far.
 
+    Offsets and keyed state stay in ``run_dir``, so that the next call goes on from there. ``close`` ends
+    the input and closes every key; rows that land afterwards are late.
+    """
+    run = StreamRun(spark, run_dir or scratch_path(spark, name))
+    schema = decode(read_table(spark, tables_dir, table)).schema
+    found = {}
 
-def _cart_events(spark, tables_dir):
-    return lambda: keyed.decode_cart_events(stream_table(spark, tables_dir, "cart_events"))
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        for part, rows in (("results", df.where("late_at is null").drop("late_at")), ("late", df.where("late_at is not null"))):
+            rows.write.mode("overwrite").parquet(f"{run.out}/{part}/batch={batch_id:010d}")
+        df.unpersist()
 
+    def start():
+        out = job(decode(stream_table(spark, tables_dir, table)).unionByName(run.control_stream(schema)))
+        found["schema"] = out.schema
+        return out.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", run.checkpoint)
 
-ALERT_COLUMNS = ["shopper_id", "alert_time", "event", "items"]
+    run.run(start)
+    if close:
+        run.close_keys(start, schema, ts)
+    results, late = (spark.read.schema(found["schema"]).parquet(f"{run.out}/{part}") for part in ("results", "late"))
+    return results.drop("late_at", "batch"), late
 
 
 def _alert_json():
@@ -194,59 +199,86 @@ def _alert_json():
                               F.col("alert_time").alias("timestamp")))
 
 
-def abandoned_carts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def abandoned_carts_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None, close: bool = True) -> DataFrame:
     """Abandoned-cart alerts published as JSON, event clock, closed at the end of input."""
-    return _keyed_run(spark, "carts-stream", _cart_events(spark, tables_dir),
-                      lambda e: jobs.cart_alerts(e, tick=REPLAY_TICK),
-                      "event_time", ALERT_COLUMNS, value_fn=_alert_json)
+    job = lambda e: jobs.cart_alerts(e).withColumn("value", _alert_json())
+    found, late = _keyed_run(spark, tables_dir, "carts-stream", "cart_events", keyed.decode_cart_events, job, "event_time", run_dir, close)
+    found = found.drop("value")
+    if late.isEmpty():
+        return found
+    events = keyed.decode_cart_events(read_table(spark, tables_dir, "cart_events"))
+    late = late.select("shopper_id", F.col("late_at").alias("event_time"))
+    return with_late_rows(found, late, events, "shopper_id", "event_time", ["partition", "offset"], 10.0,
+                          plus_seconds(F.col("alert_time"), -10.0), keyed.abandoned_carts)
 
 
 def abandoned_carts_processing_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cart job on the wall clock: alerts after ten idle seconds of processing time."""
-    return _keyed_run(spark, "carts-wall-clock", _cart_events(spark, tables_dir),
-                      jobs.cart_alerts_wall_clock, "event_time", ALERT_COLUMNS, pause_s=11.0,
-                      value_fn=_alert_json)
+    run = StreamRun(spark, scratch_path(spark, "carts-wall-clock"))
+    events = lambda: keyed.decode_cart_events(stream_table(spark, tables_dir, "cart_events"))
+    schema = events().schema
+
+    def start():
+        out = jobs.cart_alerts_wall_clock(events().unionByName(run.control_stream(schema))).withColumn("value", _alert_json())
+        return (out.writeStream.outputMode("update").foreachBatch(batch_folders_sink(run.out))
+                .option("checkpointLocation", run.checkpoint))
+    run.run(start, drain=True)
+    run.flush(start, schema, "event_time", pause_s=11.0)
+    return read_batches(spark, run.out).select("shopper_id", "alert_time", "event", "items")
 
 
-def user_presence_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def user_presence_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None, close: bool = True) -> DataFrame:
     """Presence status changes published as JSON {userId, active}."""
-    events = lambda: keyed.decode_user_actions(stream_table(spark, tables_dir, "user_actions"))
-    return _keyed_run(spark, "presence-stream", events,
-                      lambda e: jobs.presence_changes(e, tick=REPLAY_TICK), "timestamp",
-                      ["user_id", "at", "active"],
-                      value_fn=lambda: F.to_json(F.struct(F.col("user_id").alias("userId"), "active")))
+    value = F.to_json(F.struct(F.col("user_id").alias("userId"), "active"))
+    job = lambda e: jobs.presence_changes(e).withColumn("value", value)
+    found, late = _keyed_run(spark, tables_dir, "presence-stream", "user_actions", keyed.decode_user_actions, job, "timestamp", run_dir, close)
+    found = found.drop("value")
+    if late.isEmpty():
+        return found
+    events = keyed.decode_user_actions(read_table(spark, tables_dir, "user_actions"))
+    seen = F.when(F.col("active"), F.col("at")).otherwise(plus_seconds(F.col("at"), -130.0))
+    return with_late_rows(found, late.select("user_id", F.col("late_at").alias("timestamp")), events, "user_id", "timestamp",
+                          ["partition", "offset"], 130.0, seen, keyed.presence)
 
 
-def _word_run(spark, tables_dir, name):
-    events = lambda: keyed.word_events(stream_table(spark, tables_dir, "socket_lines"))
-    return _keyed_run(spark, name, events, lambda e: jobs.word_sessions(e, tick=REPLAY_TICK),
-                      "timestamp",
-                      ["id", "start_time", "duration_ms", "num_events", "expired"])
+def _word_run(spark, tables_dir, name, run_dir, close):
+    return _keyed_run(spark, tables_dir, name, "socket_lines", keyed.word_events, jobs.word_sessions, "timestamp", run_dir, close)
 
 
-def socket_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def socket_sessions_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None, close: bool = True) -> DataFrame:
     """Final (expired) per-word sessions of the streamed socket lines."""
-    return _word_run(spark, tables_dir, "sessions-stream").where(F.col("expired"))
+    found, late = _word_run(spark, tables_dir, "sessions-stream", run_dir, close)
+    found = found.where("expired")
+    if late.isEmpty():
+        return found
+    events = keyed.word_events(read_table(spark, tables_dir, "socket_lines")).withColumnRenamed("word", "id")
+    return with_late_rows(found, late.select("id", F.col("late_at").alias("timestamp")), events, "id", "timestamp", [], 10.0,
+                          F.col("start_time"), lambda e: keyed.sessions(e, key="id"))
 
 
-def session_updates_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def session_updates_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None, close: bool = True) -> DataFrame:
     """Running per-word session updates, one per word and micro-batch with its events."""
-    return _word_run(spark, tables_dir, "session-updates").where(~F.col("expired"))
+    return _word_run(spark, tables_dir, "session-updates", run_dir, close)[0].where("not expired")
 
 
-STATION_COLUMNS = ["station_id", "start_time", "end_time", "pressure_avg", "temp_avg"]
+def _station_run(spark, tables_dir, name, job, gap_seconds, compute, run_dir, close):
+    found, late = _keyed_run(spark, tables_dir, name, "sensor_readings", lambda df: df, job, "timestamp", run_dir, close)
+    if late.isEmpty():
+        return found
+    readings = read_table(spark, tables_dir, "sensor_readings").where("pressure is not null and temp is not null")
+    late = late.select("station_id", F.col("late_at").alias("timestamp"))
+    return with_late_rows(found, late, readings.withColumnRenamed("stationId", "station_id"), "station_id", "timestamp",
+                          keyed.READING_ORDER, gap_seconds, F.col("start_time"),
+                          lambda e: compute(e.withColumnRenamed("station_id", "stationId")))
 
 
-def station_count_window_stream(spark: SparkSession, tables_dir: str, keep: str = "last") -> DataFrame:
+def station_count_window_stream(spark: SparkSession, tables_dir: str, keep: str = "last", run_dir: str | None = None,
+                                close: bool = True) -> DataFrame:
     """Count-window means of streamed readings with a 2-minute watermark."""
-    events = lambda: stream_table(spark, tables_dir, "sensor_readings")
-    return _keyed_run(spark, f"stations-{keep}", events,
-                      lambda e: jobs.count_windows(e, keep=keep, tick=REPLAY_TICK), "timestamp",
-                      STATION_COLUMNS)
+    return _station_run(spark, tables_dir, f"stations-{keep}", lambda e: jobs.count_windows(e, keep=keep), 30.0,
+                        lambda e: keyed.count_window_means(e, keep=keep), run_dir, close)
 
 
-def station_warmup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def station_warmup_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None, close: bool = True) -> DataFrame:
     """Warm-up means of streamed readings, one row per reading."""
-    events = lambda: stream_table(spark, tables_dir, "sensor_readings")
-    return _keyed_run(spark, "stations-warmup", events, lambda e: jobs.warmup(e, tick=REPLAY_TICK),
-                      "timestamp", STATION_COLUMNS)
+    return _station_run(spark, tables_dir, "stations-warmup", jobs.warmup, None, keyed.warmup_means, run_dir, close)

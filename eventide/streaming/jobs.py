@@ -1,11 +1,7 @@
-"""Streaming jobs. Stateless ones reuse the batch operators on a streaming DataFrame; keyed ones
-run the state machines of ``eventide.streaming.state`` through ``applyInPandasWithState``.
-
-Keyed jobs declare a watermark on the event time and use a processing-time timer (``tick``) so
-that every key is visited regularly; rows are never dropped by Spark as late, and each state
-machine folds only events older than the watermark minus ``hold``. Rows arriving later than the
-watermark delay plus ``hold`` are still folded, but after newer ones, so the delay should cover
-the lateness of the source.
+"""Keyed streaming jobs. Those on the event clock keep typed state (``eventide.streaming.processors``).
+
+They declare a watermark on the event time. Rows behind it are not dropped: they come out with their
+time in ``late_at`` and no result, for ``eventide.streaming.repair``. ``hold_s`` waits longer for late rows.
 """
 
 from __future__ import annotations
@@ -16,76 +12,23 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import StructType
 
+from eventide.streaming import processors
 from eventide.streaming import state as sm
 
 STATE_SCHEMA = "s string, next_us long"
 
 
-def next_due(new: dict) -> int | None:
-    """Earliest horizon at which a timer call could finalise something for this state."""
-    buf = new.get("buf") or []
-    if buf:
-        return min(e["t"] for e in buf)
-    run = new.get("run")
-    if run:
-        return run["last_t"] + 1
-    return None
-
-
-def _keyed(events: DataFrame, key: str, time_col: str, fields: dict, step, out_schema: str,
-           delay: str, hold_s: float, tick: str, mode: str = "update") -> DataFrame:
-    """Group a watermarked event stream by ``key`` and run ``step`` per key with JSON state.
-
-    ``fields`` maps state-machine field names to columns (``t`` is the event time in microseconds).
-    ``step(state, events, horizon_us)`` returns ``(outputs, new_state)``.
-    """
-    hold_us = int(hold_s * 1_000_000)
-    tick_ms = _duration_ms(tick)
-    # The watermarked column itself must reach the state function for the watermark to apply.
-    cols = [F.col(key).alias("_key"), F.col(time_col).alias("_event_time"),
-            F.unix_micros(F.col(time_col)).alias("t")]
-    cols += [F.col(c).alias(n) for n, c in fields.items() if n != "t"]
-    names = ["t"] + [n for n in fields if n != "t"]
-    prepared = events.withWatermark(time_col, delay).select(*cols)
+def _keyed(events: DataFrame, key: str, ts: str, delay: str, processor: processors.Keyed, *fields: str) -> DataFrame:
+    """Runs ``processor`` for each value of ``key``, on the time ``ts`` and the ``fields`` of its rows."""
+    # without the watermarked column itself, Spark leaves late rows to the processor
+    rows = events.withWatermark(ts, delay).select(F.col(key).alias("key"), F.unix_micros(ts).alias("t"), *fields)
+    found = rows.groupBy("key").transformWithState(processor, processor.output, "Update", "EventTime")
+    return found.withColumn("late_at", F.timestamp_micros("late_us")).drop("late_us")
 
-    def func(key, frames, state):
-        k = key[0]
-        if k is None:
-            return
-        evs = []
-        for pdf in frames:
-            for rec in pdf[names].to_dict("records"):
-                rec["t"] = int(rec["t"])
-                for n, v in list(rec.items()):
-                    if hasattr(v, "tolist"):
-                        rec[n] = v.tolist()
-                    elif isinstance(v, float) and n in ("p", "o"):
-                        rec[n] = v
-                evs.append(rec)
-        horizon = state.getCurrentWatermarkMs() * 1000 - hold_us
-        if not evs and state.exists and state.get[1] is not None and horizon <= state.get[1]:
-            state.setTimeoutDuration(tick_ms)  # nothing can be final yet: sleep again
-            return
-        current = json.loads(state.get[0]) if state.exists else {}
-        outputs, new = step(current, evs, horizon)
-        if new is None:
-            if state.exists:
-                state.remove()
-        else:
-            due = next_due(new)
-            state.update((json.dumps(new), due))
-            if due is not None:
-                state.setTimeoutDuration(tick_ms)
-        if outputs:
-            frame = pd.DataFrame(outputs)
-            frame.insert(0, "_key", k)
-            yield frame
 
-    return (prepared.groupBy("_key")
-            .applyInPandasWithState(func, out_schema, STATE_SCHEMA, mode,
-                                    GroupStateTimeout.ProcessingTimeTimeout))
+def _us(seconds: float) -> int:
+    return int(round(seconds * 1_000_000))
 
 
 def _duration_ms(text: str) -> int:
@@ -99,16 +42,11 @@ def _ts(col: str):
     return F.timestamp_micros(F.col(col))
 
 
-def cart_alerts(events: DataFrame, gap_s: float = 10.0, delay: str = "1 day",
-                hold_s: float = 0.0, tick: str = "10 seconds") -> DataFrame:
+def cart_alerts(events: DataFrame, gap_s: float = 10.0, delay: str = "1 day", hold_s: float = 0.0) -> DataFrame:
     """Abandoned-cart alerts from decoded cart events (event clock)."""
-    gap_us = int(gap_s * 1_000_000)
-    out = _keyed(events, "shopper_id", "event_time",
-                 {"t": "event_time", "p": "partition", "o": "offset", "event": "event", "items": "items"},
-                 lambda s, e, h: sm.step_carts(s, e, h, gap_us),
-                 "_key string, alert_us long, event string, items array<string>", delay, hold_s, tick)
-    return out.select(F.col("_key").alias("shopper_id"), _ts("alert_us").alias("alert_time"),
-                      "event", "items")
+    out = _keyed(events, "shopper_id", "event_time", delay, processors.Carts(_us(gap_s), _us(hold_s)),
+                 "partition", "offset", "event", "items")
+    return out.select(F.col("key").alias("shopper_id"), _ts("alert_us").alias("alert_time"), "event", "items", "late_at")
 
 
 def cart_alerts_wall_clock(events: DataFrame, timeout: str = "10 seconds") -> DataFrame:
@@ -148,63 +86,32 @@ def cart_alerts_wall_clock(events: DataFrame, timeout: str = "10 seconds") -> Da
                       "event", "items")
 
 
-def word_sessions(words: DataFrame, gap_s: float = 10.0, delay: str = "1 minute",
-                  hold_s: float = 0.0, tick: str = "10 seconds") -> DataFrame:
+def word_sessions(words: DataFrame, gap_s: float = 10.0, delay: str = "1 minute", hold_s: float = 0.0) -> DataFrame:
     """Per-word sessions: running updates (expired = false) and final rows (expired = true)."""
-    gap_us = int(gap_s * 1_000_000)
-    out = _keyed(words, "word", "timestamp", {"t": "timestamp"},
-                 lambda s, e, h: sm.step_sessions(s, e, h, gap_us),
-                 "_key string, start_us long, duration_ms long, num_events int, expired boolean",
-                 delay, hold_s, tick)
-    return out.select(F.col("_key").alias("id"), _ts("start_us").alias("start_time"),
-                      "duration_ms", "num_events", "expired")
+    out = _keyed(words, "word", "timestamp", delay, processors.Sessions(_us(gap_s), _us(hold_s)))
+    return out.select(F.col("key").alias("id"), _ts("start_us").alias("start_time"), "duration_ms", "num_events", "expired", "late_at")
 
 
-def presence_changes(actions: DataFrame, timeout_s: float = 130.0, delay: str = "1 hour",
-                     hold_s: float = 0.0, tick: str = "10 seconds") -> DataFrame:
-    """Status changes per user from decoded actions (user_id, timestamp, partition, offset)."""
-    gap_us = int(timeout_s * 1_000_000)
-    out = _keyed(actions, "user_id", "timestamp",
-                 {"t": "timestamp", "p": "partition", "o": "offset"},
-                 lambda s, e, h: sm.step_presence(s, e, h, gap_us),
-                 "_key string, at_us long, active boolean", delay, hold_s, tick)
-    return out.select(F.col("_key").alias("user_id"), _ts("at_us").alias("at"), "active")
+def presence_changes(actions: DataFrame, timeout_s: float = 130.0, delay: str = "1 hour", hold_s: float = 0.0) -> DataFrame:
+    """Status changes per user from decoded actions (user_id, timestamp)."""
+    out = _keyed(actions, "user_id", "timestamp", delay, processors.Presence(_us(timeout_s), _us(hold_s)))
+    return out.select(F.col("key").alias("user_id"), _ts("at_us").alias("at"), "active", "late_at")
 
 
-def _station_rows(out: DataFrame) -> DataFrame:
-    return out.select(F.col("_key").alias("station_id"), _ts("start_us").alias("start_time"),
-                      _ts("end_us").alias("end_time"), "pressure_avg", "temp_avg")
-
-
-WINDOW_OUT = "_key string, start_us long, end_us long, pressure_avg double, temp_avg double"
-
-
-def _readings(readings: DataFrame) -> DataFrame:
-    return readings.where(F.col("pressure").isNotNull() & F.col("temp").isNotNull()
-                          | F.col("stationId").isNull())
+def _station_means(readings: DataFrame, delay: str, processor: processors.Readings) -> DataFrame:
+    usable = readings.where((F.col("pressure").isNotNull() & F.col("temp").isNotNull()) | F.col("stationId").isNull())
+    out = _keyed(usable, "stationId", "timestamp", delay, processor, "pressure", "temp")
+    return out.select(F.col("key").alias("station_id"), _ts("start_us").alias("start_time"), _ts("end_us").alias("end_time"),
+                      "pressure_avg", "temp_avg", "late_at")
 
 
 def count_windows(readings: DataFrame, size: int = 10, gap_s: float = 30.0, keep: str = "last",
-                  delay: str = "2 minutes", hold_s: float = 7200.0, tick: str = "30 seconds") -> DataFrame:
+                  delay: str = "2 minutes", hold_s: float = 7200.0) -> DataFrame:
     """Count-window means per station run (see ``keyed.count_window_means``), streamed."""
-    gap_us = int(gap_s * 1_000_000)
-    out = _keyed(_readings(readings), "stationId", "timestamp",
-                 {"t": "timestamp", "p": "pressure", "temp": "temp"},
-                 lambda s, e, h: sm.step_count_window(s, e, h, gap_us, size, keep),
-                 WINDOW_OUT, delay, hold_s, tick)
-    return _station_rows(out)
+    kind = {"last": processors.SlidingReadings, "first": processors.Readings}[keep]
+    return _station_means(readings, delay, kind(size, _us(gap_s), _us(hold_s)))
 
 
-def warmup(readings: DataFrame, size: int = 10, min_count: int = 3, delay: str = "2 minutes",
-           hold_s: float = 7200.0, tick: str = "30 seconds") -> DataFrame:
+def warmup(readings: DataFrame, size: int = 10, min_count: int = 3, delay: str = "2 minutes", hold_s: float = 7200.0) -> DataFrame:
     """Warm-up means per station (see ``keyed.warmup_means``), streamed."""
-    out = _keyed(_readings(readings), "stationId", "timestamp",
-                 {"t": "timestamp", "p": "pressure", "temp": "temp"},
-                 lambda s, e, h: sm.step_warmup(s, e, h, size, min_count),
-                 WINDOW_OUT, delay, hold_s, tick)
-    return _station_rows(out)
-
-
-def marker_schema(df: DataFrame) -> StructType:
-    """Schema of the control rows to union with ``df``."""
-    return df.schema
+    return _station_means(readings, delay, processors.WarmUp(size, min_count, _us(hold_s)))

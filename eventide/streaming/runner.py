@@ -1,11 +1,11 @@
 """Running a streaming job over a bounded input, with checkpoints and an end-of-input flush.
 
-Every job unions its event stream with a *control* stream read from a folder owned by the run.
-To close all state at the end of a bounded replay, ``flush`` writes two marker rows (NULL key,
-far-future event time) to the control folder, one file each, and runs the query again: the first
-marker lifts the watermark past every timer, the second batch fires them. State functions ignore
-the NULL key. All paths live under one run folder in the shared checkpoint area, so a restarted
-run resumes from its committed offsets and state.
+Every keyed job unions its event stream with a *control* stream read from a folder owned by the run.
+To close all state at the end of the input, a marker row (NULL key, far-future event time) is written to
+the control folder: it lifts the watermark past every timer. Jobs on the event clock need one marker
+(``close_keys``); the wall-clock job needs time to pass between two of them (``flush``). State functions ignore
+the NULL key. All paths live under one run folder, so a run that is called again with it resumes from its
+committed offsets and state.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 END_OF_INPUT = datetime(2200, 1, 1)
+ROCKS = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -42,6 +43,7 @@ class StreamRun:
         self.control = f"{self.root}/control"
         self.out = f"{self.root}/out"
         make_folder(spark, self.control)
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKS)  # typed state needs it
         from eventide.session import ship_package
         ship_package(spark)
 
@@ -72,6 +74,17 @@ class StreamRun:
         _raise_failure(query)
         return query
 
+    def close_keys(self, writer_fn, schema: StructType, time_col: str) -> StreamingQuery:
+        """Marks the end of the input and closes every open key; what arrives later is late."""
+        self.mark(schema, time_col)
+        return self.run(writer_fn)
+
+    def mark(self, schema: StructType, time_col: str) -> None:
+        """Writes one end-of-input marker."""
+        schema = nullable(schema)
+        row = tuple(END_OF_INPUT if f.name == time_col else None for f in schema.fields)
+        self.spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(self.control)
+
     def flush(self, writer_fn, schema: StructType, time_col: str, pause_s: float = 0.0,
               timeout_s: float | None = None) -> StreamingQuery:
         """Close every open key with two end-of-input markers.
@@ -79,15 +92,11 @@ class StreamRun:
         The first marker lifts the watermark past every timer; after ``pause_s`` (longer than the
         jobs' timer tick) the second one runs a batch in which every key's timer has expired.
         """
-        schema = nullable(schema)
         query = writer_fn().trigger(processingTime=DRAIN_TRIGGER).start()
         try:
             read = _control_files(_await_caught_up(query, timeout_s), self.control)
             for _ in range(2):
-                row = {f.name: None for f in schema.fields}
-                row[time_col] = END_OF_INPUT
-                (self.spark.createDataFrame([tuple(row[f.name] for f in schema.fields)], schema)
-                 .coalesce(1).write.mode("append").parquet(self.control))
+                self.mark(schema, time_col)
                 read += 1
                 _await(query, lambda p: _control_files(p, self.control) >= read, timeout_s)
                 time.sleep(pause_s)

@@ -1,153 +1,8 @@
-"""Per-key state machines of the keyed streams, as plain functions over sorted events.
-
-Events are held in the key's state until they are *final*: older than the finalising horizon
-(the stream's watermark minus an optional hold). No earlier event of the key can arrive after
-that, so a final event can be folded in order, and results emitted from final events never
-change, however the input is cut into micro-batches. Times are epoch microseconds.
-
-Each ``step_*`` function takes the decoded state (a dict, empty for a new key), the new events
-and the horizon, and returns ``(outputs, new_state)``; ``new_state`` is None when the key
-holds nothing any more.
-"""
+"""The wall-clock cart job as a plain function over a shopper's state and new events."""
 
 from __future__ import annotations
 
-ADDED = "SHOPPER_ADDED_ITEM_TO_CART"
-ORDERED = "SHOPPER_PLACED_ORDER"
-ABANDONED = "SHOPPER_ABANDONED_CART"
-
-
-def _split_visits(events: list[dict], gap_us: int) -> list[list[dict]]:
-    visits: list[list[dict]] = []
-    for e in events:
-        if visits and e["t"] - visits[-1][-1]["t"] <= gap_us:
-            visits[-1].append(e)
-        else:
-            visits.append([e])
-    return visits
-
-
-def _close(state: dict, events: list[dict], horizon: int, gap_us: int, order):
-    """Add events to the buffer; return (closed visits, open events)."""
-    buf = sorted(state.get("buf", []) + events, key=order)
-    closed, open_events = [], []
-    for visit in _split_visits(buf, gap_us):
-        if visit[-1]["t"] + gap_us < horizon:
-            closed.append(visit)
-        else:
-            open_events.extend(visit)
-    return closed, open_events
-
-
-def _cart_order(e):
-    return (e["t"], e["p"], e["o"])
-
-
-def step_carts(state: dict, events: list[dict], horizon: int, gap_us: int):
-    """Abandoned carts: one alert per closed visit whose cart is not empty at its end."""
-    closed, rest = _close(state, events, horizon, gap_us, _cart_order)
-    out = []
-    for visit in closed:
-        cart: list[str] = []
-        for e in visit:
-            if e["event"] == ADDED:
-                cart.extend(e["items"])
-            elif e["event"] == ORDERED:
-                cart = []
-        if cart:
-            out.append({"alert_us": visit[-1]["t"] + gap_us, "event": ABANDONED, "items": cart})
-    return out, ({"buf": rest} if rest else None)
-
-
-def step_sessions(state: dict, events: list[dict], horizon: int, gap_us: int):
-    """Sessions: a final row per closed visit, and a running row for the newest open visit."""
-    closed, rest = _close(state, events, horizon, gap_us, lambda e: (e["t"],))
-    out = [_session_row(v, True) for v in closed]
-    if events and rest:
-        out.append(_session_row(_split_visits(rest, gap_us)[-1], False))
-    return out, ({"buf": rest} if rest else None)
-
-
-def _session_row(visit, expired):
-    first, last = visit[0]["t"], visit[-1]["t"]
-    return {"start_us": first, "duration_ms": last // 1000 - first // 1000,
-            "num_events": len(visit), "expired": expired}
-
-
-def step_presence(state: dict, events: list[dict], horizon: int, gap_us: int):
-    """Presence: 'active' once a visit's first event is final, 'inactive' when it closes."""
-    announced = state.get("announced")
-    closed, rest = _close(state, events, horizon, gap_us, lambda e: (e["t"], e["p"], e["o"]))
-    out = []
-    for visit in closed:
-        if announced != visit[0]["t"]:
-            out.append({"at_us": visit[0]["t"], "active": True})
-        out.append({"at_us": visit[-1]["t"] + gap_us, "active": False})
-        announced = None
-    if rest and rest[0]["t"] < horizon and announced != rest[0]["t"]:
-        announced = rest[0]["t"]
-        out.append({"at_us": announced, "active": True})
-    new = {"buf": rest, "announced": announced} if rest else None
-    return out, new
-
-
-def _reading_order(e):
-    return (e["t"], e["p"], e["temp"])
-
-
-def step_count_window(state: dict, events: list[dict], horizon: int, gap_us: int,
-                      size: int = 10, keep: str = "last"):
-    """Count-window means over runs of readings; one row per final reading from the size-th on."""
-    buf = sorted(state.get("buf", []) + events, key=_reading_order)
-    run = state.get("run")
-    out = []
-    rest = []
-    for e in buf:
-        if e["t"] >= horizon:
-            rest.append(e)
-            continue
-        if run is None or e["t"] - run["last_t"] > gap_us:
-            run = {"k": 0, "head": [], "tail": []}
-        run["k"] += 1
-        run["last_t"] = e["t"]
-        item = [e["t"], e["p"], e["temp"]]
-        if len(run["head"]) < size:
-            run["head"].append(item)
-        run["tail"] = (run["tail"] + [item])[-size:]
-        if run["k"] >= size:
-            w = run["tail"] if keep == "last" else run["head"]
-            out.append({"start_us": w[0][0], "end_us": w[-1][0],
-                        "pressure_avg": sum(x[1] for x in w) / size,
-                        "temp_avg": sum(x[2] for x in w) / size})
-    if run is not None and not rest and run["last_t"] + gap_us < horizon:
-        run = None
-    if run is not None:
-        run["tail"] = run["tail"][-(size - 1):] if size > 1 else []
-    new = {"buf": rest, "run": run} if (rest or run) else None
-    return out, new
-
-
-def step_warmup(state: dict, events: list[dict], horizon: int, size: int = 10, min_count: int = 3):
-    """Warm-up means: zeros before the min_count-th reading, then the mean of the first readings."""
-    buf = sorted(state.get("buf", []) + events, key=_reading_order)
-    k = state.get("k", 0)
-    head = state.get("head", [])
-    out, rest = [], []
-    for e in buf:
-        if e["t"] >= horizon:
-            rest.append(e)
-            continue
-        k += 1
-        if len(head) < size:
-            head.append([e["t"], e["p"], e["temp"]])
-        if k < min_count:
-            out.append({"start_us": 0, "end_us": 0, "pressure_avg": 0.0, "temp_avg": 0.0})
-        else:
-            w = head[:min(k, size)]
-            out.append({"start_us": w[0][0], "end_us": w[-1][0],
-                        "pressure_avg": sum(x[1] for x in w) / len(w),
-                        "temp_avg": sum(x[2] for x in w) / len(w)})
-    return out, {"buf": rest, "k": k, "head": head}
+from eventide.operators.keyed import ABANDONED, ADDED, ORDERED
 
 
 def step_carts_wall_clock(state: dict, events: list[dict], now_us: int, timed_out: bool):
@@ -157,7 +12,7 @@ def step_carts_wall_clock(state: dict, events: list[dict], now_us: int, timed_ou
         out = [{"alert_us": now_us, "event": ABANDONED, "items": items}] if items else []
         return out, None
     items = list(state.get("items", []))
-    for e in sorted(events, key=_cart_order):
+    for e in sorted(events, key=lambda e: (e["t"], e["p"], e["o"])):
         if e["event"] == ADDED:
             items.extend(e["items"])
         elif e["event"] == ORDERED:

@@ -1,6 +1,8 @@
-"""Keyed streams give what their batch twins give, and strict reading holds."""
+"""Keyed streams give what their batch twins give, however their input lands, and strict reading holds."""
 
+import random
 from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,15 +10,80 @@ from pyspark.sql import functions as F
 from eventide.functions import jsonx, text
 from eventide.plans import keyed, streams
 
+TWINS = [("cart_events", streams.abandoned_carts_stream, keyed.abandoned_carts),
+         ("user_actions", streams.user_presence_stream, keyed.user_presence),
+         ("socket_lines", streams.socket_sessions_stream, keyed.sessions),
+         ("sensor_readings", streams.station_count_window_stream, keyed.station_mean_last10),
+         ("sensor_readings", lambda *a, **k: streams.station_count_window_stream(*a, keep="first", **k), keyed.station_mean_first10),
+         ("sensor_readings", streams.station_warmup_stream, keyed.station_warmup_mean)]
 
-@pytest.mark.parametrize("stream,batch", [
-    (streams.station_count_window_stream, keyed.station_mean_last10),
-    (streams.station_warmup_stream, keyed.station_warmup_mean)])
-def test_station_stream_equals_batch(spark, data_dir, stream, batch):
-    shown = [c for c in streams.STATION_COLUMNS if c in batch(spark, data_dir).columns]
-    rounded = [F.round(c, 4).alias(c) if c.endswith("avg") else F.col(c) for c in shown]
-    count = lambda df: Counter(map(tuple, df.select(*rounded).collect()))
-    assert count(stream(spark, data_dir)) == count(batch(spark, data_dir))
+
+def plain(df):
+    """Rows in order; means are compared with a tolerance."""
+    out = []
+    for r in df.select(*sorted(df.columns)).collect():
+        exact = tuple(str(x) for x in r if not isinstance(x, float))
+        out.append((exact, *(x for x in r if isinstance(x, float))))
+    return sorted(out)
+
+
+def equal(found, expected):
+    found, expected = plain(found), plain(expected)
+    assert len(found) == len(expected) > 0
+    for a, b in zip(found, expected):
+        assert a[0] == b[0] and a[1:] == pytest.approx(b[1:], abs=1e-6)
+
+
+@pytest.mark.parametrize("table,stream,batch", TWINS)
+def test_stream_equals_batch(spark, data_dir, table, stream, batch):
+    equal(stream(spark, data_dir), batch(spark, data_dir))
+
+
+def made_up(spark, table, rng):
+    """Rows of a few keys in visits with short and long pauses, in no order at all."""
+    at, rows = datetime(2026, 3, 1), []
+    for n in range(240):
+        at += timedelta(seconds=rng.choice([1, 3, 10, 10.001, 31, 130, 131] + [4000] * (n % 12 == 0)))
+        key = rng.choice("abc")
+        if table == "cart_events":
+            event = rng.choice(["SHOPPER_ADDED_ITEM_TO_CART"] * 3 + ["SHOPPER_PLACED_ORDER", "SHOPPER_SEARCHED"])
+            value = f'{{"event":"{event}","shopperId":"{key}","items":["i{n}"],"timestamp":"{at.isoformat()}"}}'
+            rows.append((value.encode(), 0, n, at))
+        elif table == "user_actions":
+            rows.append((f'{{"userId":"{key}"}}'.encode(), 0, n, at))
+        elif table == "socket_lines":
+            rows.append((f"{key} {rng.choice('abc')}", at))
+        else:
+            rows += [(key, at + timedelta(seconds=i), rng.random(), rng.random()) for i in range(rng.choice([1, 4, 12]))]
+    rng.shuffle(rows)
+    schema = {"socket_lines": "value string, timestamp timestamp",
+              "sensor_readings": "stationId string, timestamp timestamp, pressure double, temp double"}
+    return rows, schema.get(table, "value binary, partition int, offset long, timestamp timestamp")
+
+
+@pytest.mark.parametrize("table,stream,batch", TWINS)
+def test_stopped_streams_go_on_and_late_rows_count(spark, tmp_path, table, stream, batch):
+    rows, schema = made_up(spark, table, random.Random(3))
+    third = len(rows) // 3
+    for n in range(3):  # the rows of each file lie days apart, so that later files are late for most of their visits
+        part = rows[n * third:(n + 1) * third if n < 2 else None]
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{table}.parquet")
+        found = stream(spark, str(tmp_path), run_dir=f"{tmp_path}/run", close=n == 2)
+    equal(found, batch(spark, str(tmp_path)))
+    # a second call reads nothing anew and changes nothing
+    equal(stream(spark, str(tmp_path), run_dir=f"{tmp_path}/run"), batch(spark, str(tmp_path)))
+
+
+def test_sessions_run_until_they_close(spark, tmp_path):
+    at = datetime(2026, 3, 1)
+    land = lambda *rows: spark.createDataFrame([(x, at + timedelta(seconds=s)) for x, s in rows], "value string, timestamp timestamp").coalesce(
+        1).write.mode("append").parquet(f"{tmp_path}/socket_lines.parquet")
+    updates = lambda: Counter((r.id, r.num_events) for r in streams.session_updates_stream(
+        spark, str(tmp_path), run_dir=f"{tmp_path}/run", close=False).collect())
+    land(("a b", 0), ("a", 5))
+    assert updates() == {("a", 2): 1, ("b", 1): 1}
+    land(("a", 12))
+    assert updates() == {("a", 2): 1, ("b", 1): 1, ("a", 3): 1}
 
 
 def test_only_one_object_is_readable(spark):
