@@ -18,7 +18,8 @@ from eventide.operators.ordered import rank_in_key, sessionize
 ADDED = "SHOPPER_ADDED_ITEM_TO_CART"
 ORDERED = "SHOPPER_PLACED_ORDER"
 ABANDONED = "SHOPPER_ABANDONED_CART"
-EPOCH = "1970-01-01 00:00:00"
+#: Length of the stretches in which a visit's cart is worked out, and readings that a task averages in a row.
+STRETCH_US, READINGS = 600_000_000, 10_000
 
 
 def decode_cart_events(records: DataFrame, value: str = "value") -> DataFrame:
@@ -53,22 +54,24 @@ def abandoned_carts(events: DataFrame, gap_seconds: float = 10.0) -> DataFrame:
     other events change nothing. The alert holds the items added after the visit's last order,
     in order of adding, stamped with the visit's last event time plus the gap.
     """
-    tiebreak = ["partition", "offset"]
-    visits = sessionize(events, ["shopper_id"], "event_time", tiebreak, gap_seconds)
-    pos = F.struct("event_time", *tiebreak)
-    last_order = F.max(F.when(F.col("event") == ORDERED, pos)).over(
-        Window.partitionBy("shopper_id", "visit"))
-    marked = visits.withColumn("_last_order", last_order)
-    adds = F.when((F.col("event") == ADDED)
-                  & (F.col("_last_order").isNull() | (pos > F.col("_last_order"))),
-                  F.struct(pos.alias("p"), F.col("items").alias("items")))
-    per_visit = (marked.groupBy("shopper_id", "visit")
-                 .agg(F.max("event_time").alias("_last"),
-                      F.array_sort(F.collect_list(adds)).alias("_adds")))
-    items = F.flatten(F.transform("_adds", lambda a: a["items"]))
-    return (per_visit.withColumn("items", items)
+    visits = sessionize(events, ["shopper_id"], "event_time", ["partition", "offset"], gap_seconds)
+    pos = F.struct("event_time", "partition", "offset")
+    adds = F.when(F.col("event") == ADDED, F.struct(pos.alias("p"), F.col("items").alias("items")))
+    # What a stretch of a visit does to the cart: whether it empties it, and what it adds after that. Stretches
+    # are put together in order, so that a visit without end is spread over many tasks.
+    stretch = F.floor(F.unix_micros("event_time") / STRETCH_US)
+    stretches = (visits.groupBy("shopper_id", "visit", stretch.alias("stretch"))
+                 .agg(F.max("event_time").alias("last"), F.max(F.when(F.col("event") == ORDERED, pos)).alias("ordered"),
+                      F.array_sort(F.collect_list(adds)).alias("adds"))
+                 .withColumn("adds", F.filter("adds", lambda a: F.col("ordered").isNull() | (a["p"] > F.col("ordered")))))
+    part = F.struct("stretch", F.transform("adds", lambda a: a["items"]).alias("items"))
+    per_visit = (stretches.groupBy("shopper_id", "visit")
+                 .agg(F.max("last").alias("last"), F.max(F.when(F.col("ordered").isNotNull(), F.col("stretch"))).alias("emptied"),
+                      F.array_sort(F.collect_list(part)).alias("parts")))
+    kept = F.filter("parts", lambda p: F.col("emptied").isNull() | (p["stretch"] >= F.col("emptied")))
+    return (per_visit.withColumn("items", F.flatten(F.flatten(F.transform(kept, lambda p: p["items"]))))
             .where(F.size("items") > 0)
-            .select("shopper_id", plus_seconds(F.col("_last"), gap_seconds).alias("alert_time"),
+            .select("shopper_id", plus_seconds(F.col("last"), gap_seconds).alias("alert_time"),
                     F.lit(ABANDONED).alias("event"), "items"))
 
 
@@ -165,15 +168,17 @@ def count_window_means(readings: DataFrame, size: int = 10, gap_seconds: float =
         raise ValueError("keep must be 'last' or 'first'")
     usable = usable_readings(readings)
     runs = sessionize(usable, ["station_id"], "timestamp", READING_ORDER, gap_seconds, out="run")
-    order = [F.col("timestamp"), F.col("pressure"), F.col("temp")]
-    w = Window.partitionBy("station_id", "run").orderBy(*order)
-    ranked = runs.withColumn("_k", F.row_number().over(w))
+    ranked = rank_in_key(runs, ["station_id", "run"], "timestamp", READING_ORDER, out="_k")
     if keep == "last":
-        frame = w.rowsBetween(-(size - 1), 0)
-        out = ranked.select("station_id", "_k", *_window_row(
+        # every share of a run also gets the readings just before it, so that a run can be cut anywhere
+        own = F.floor((F.col("_k") - 1) / READINGS)
+        ahead = F.floor((F.col("_k") + size - 2) / READINGS)
+        dealt = ranked.withColumn("_own", own).withColumn("_share", F.explode(F.sequence(own, ahead)))
+        frame = Window.partitionBy("station_id", "run", "_share").orderBy("_k").rowsBetween(-(size - 1), 0)
+        out = dealt.select("_k", "_own", "_share", "station_id", *_window_row(
             F.first("timestamp").over(frame), F.last("timestamp").over(frame),
             F.avg("pressure").over(frame), F.avg("temp").over(frame)))
-        return out.where(F.col("_k") >= size).drop("_k")
+        return out.where((F.col("_k") >= size) & (F.col("_own") == F.col("_share"))).drop("_k", "_own", "_share")
     head = (ranked.where(F.col("_k") <= size)
             .groupBy("station_id", "run")
             .agg(F.count(F.lit(1)).alias("_n"), *_window_row(

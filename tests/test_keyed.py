@@ -125,3 +125,20 @@ def test_hot_key_split_across_buckets(spark):
                                + [("hot", t0 + timedelta(days=1))], "word string, timestamp timestamp")
     got = sorted(r["num_events"] for r in rows(keyed.sessions(df)))
     assert got == [1, 3000]
+
+
+def test_endless_visits_and_runs_are_cut_into_shares(spark, monkeypatch):
+    from datetime import datetime, timedelta
+
+    from eventide.operators import keyed as op
+    monkeypatch.setattr(op, "READINGS", 7)
+    monkeypatch.setattr(op, "STRETCH_US", 20_000_000)
+    at = lambda n: datetime(2026, 3, 1) + timedelta(seconds=9 * n)
+    readings = spark.createDataFrame([("st", at(n), float(n), 1.0) for n in range(100)], "stationId string, timestamp timestamp, pressure double, temp double")
+    found = sorted((r.start_time, r.end_time, r.pressure_avg) for r in op.count_window_means(readings).collect())
+    assert found == [(at(n - 9), at(n), n - 4.5) for n in range(9, 100)]
+    events = [("s", at(n), 0, n, op.ORDERED if n in (30, 61) else op.ADDED, [f"i{n}", "x"]) for n in range(100)]
+    carts = spark.createDataFrame(events, "shopper_id string, event_time timestamp, partition int, offset long, event string, items array<string>")
+    [alert] = op.abandoned_carts(carts).collect()
+    assert alert["items"] == [x for n in range(62, 100) for x in (f"i{n}", "x")]
+    assert op.abandoned_carts(carts.where("offset <= 61")).count() == 0
