@@ -101,7 +101,7 @@ class EnrichStage(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable,
         if dst in dataset.columns:
             raise ValueError(f"output column {dst} already exists")
         spark = dataset.sparkSession
-        nets = geo.materialize(geo.prepare_networks(spark.read.parquet(self.getOrDefault(self.networksPath))))
+        nets = geo.materialize(geo.address_ranges(geo.prepare_networks(spark.read.parquet(self.getOrDefault(self.networksPath)))))
         # the lookup adds columns of its own, so the input's stay packed until it is done
         packed = dataset.select(F.struct(*[F.col(f"`{c}`") for c in dataset.columns]).alias("_row"), F.col(src).alias("value"))
         return enrichment.enrich(packed, nets, self.getOrDefault(self.mode)).select("_row.*", F.col("value").alias(dst))

@@ -36,13 +36,17 @@ ENRICH_COLUMNS = ["partition", "offset", "out_topic", "error", "country_code", "
 
 def _enrich_stream(spark: SparkSession, tables_dir: str, mode: str, name: str, run_dir: str | None) -> DataFrame:
     run = StreamRun(spark, run_dir or scratch_path(spark, name))
-    nets = networks(spark, tables_dir)  # parsed once, reused by every micro-batch
+    nets = networks(spark, tables_dir)  # worked out once, reused by every micro-batch
+
+    def write(records: DataFrame, batch_id: int) -> None:
+        records.persist()  # addresses are looked up before the records join them
+        (enr.enrich(records, nets, mode).select("key", *ENRICH_COLUMNS).write.mode("overwrite")
+         .partitionBy("out_topic").parquet(f"{run.out}/batch={batch_id:010d}"))
+        records.unpersist()
 
     def start():
         records = stream_table(spark, tables_dir, "shopper_events")
-        out = enr.enrich(records, nets, mode).select("key", *ENRICH_COLUMNS)
-        return (out.writeStream.format("parquet").partitionBy("out_topic")
-                .option("path", run.out).option("checkpointLocation", run.checkpoint))
+        return records.writeStream.foreachBatch(write).option("checkpointLocation", run.checkpoint)
     run.run(start)
     return spark.read.parquet(run.out).select(*ENRICH_COLUMNS)
 
