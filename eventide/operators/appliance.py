@@ -7,7 +7,10 @@ batches, and merging the same batch again changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.operators import messages as msg
 
@@ -48,40 +51,38 @@ def merge_registry(table: DataFrame | None, lines: DataFrame) -> DataFrame:
 
 
 class KeyedTable:
-    """A keyed table stored as Parquet versions under one folder: ``v=00000001``, ``v=00000002``...
+    """A keyed table in a folder, kept up to date batch by batch.
 
-    Each merge writes the reduced union of the current version and the new batch as the next
-    version, so a reader always sees a complete table and a failed write leaves the previous
-    version intact. Old versions stay for point-in-time inspection.
+    Rows are dealt by key to ``parts`` partitions. An upsert reads and rewrites only the partitions
+    of its keys. ``upsert(current, batch)`` returns what a batch makes of the current rows (None at first). The new
+    partitions are written beside the table under the batch's number before they take the place of the old
+    ones, so a batch that failed half-way or comes again ends in the same table.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return []
-        out = []
-        for st in fs.listStatus(hpath):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                    st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def read(self) -> DataFrame | None:
-        versions = self._versions()
-        if not versions:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={versions[-1]:08d}")
-
-    def merge(self, merge_fn, batch: DataFrame) -> DataFrame:
-        """Write ``merge_fn(current, batch)`` as the next version and return it as read back."""
-        versions = self._versions()
-        nxt = (versions[-1] + 1) if versions else 1
-        merge_fn(self.read(), batch).write.mode("overwrite").parquet(f"{self.path}/v={nxt:08d}")
-        return self.read()
+    def __init__(self, spark: SparkSession, path: str, keys: list[str],
+                 upsert: Callable[[DataFrame | None, DataFrame], DataFrame], parts: int = 64):
+        self.spark, self.keys, self.upsert, self.parts = spark, keys, upsert, parts
+        self.table, self.staged = f"{path.rstrip('/')}/table", f"{path.rstrip('/')}/staged"
+
+    def _exists(self, path: str) -> bool:
+        target = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Upserts a batch; has the signature of a ``foreachBatch`` function."""
+        staged = f"{self.staged}/batch={batch_id:010d}"
+        if not self._exists(f"{staged}/_SUCCESS"):
+            part = F.pmod(F.xxhash64(*self.keys), F.lit(self.parts)).cast("int")
+            rows = self.upsert(None, batch).withColumn("part", part).persist()
+            current = None
+            if self._exists(self.table):
+                touched = [r.part for r in rows.select("part").distinct().collect()]  # at most ``parts``
+                current = self.spark.read.parquet(self.table).where(F.col("part").isin(touched)).drop("part")
+            merged = rows if current is None else self.upsert(current, batch).withColumn("part", part)
+            merged.repartition("part").write.mode("overwrite").partitionBy("part").parquet(staged)
+            rows.unpersist()
+        (self.spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("part").parquet(self.table))
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.table).drop("part")

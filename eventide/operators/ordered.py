@@ -76,6 +76,23 @@ def rank_in_key(df: DataFrame, keys: list[str], ts: str, tiebreak: list[str],
             .drop("_local_rn", "_before", b))
 
 
+def last_before(df: DataFrame, keys: list[str], order: list[str], value: str, out: str, bucket_us: int = HOUR_US) -> DataFrame:
+    """Add ``out``: the last ``value`` that is not NULL among the key's rows before the row.
+
+    Rows go by the columns ``order``, of which the first is a time; keys and times are not NULL. The rows are
+    read twice, so they are checkpointed first.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    timed = df.withColumn("_bkt", _bucket(order[0], bucket_us)).checkpoint()
+    nearby = Window.partitionBy(*keys, "_bkt").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    newest = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
+    carried = (timed.groupBy(*keys, "_bkt").agg(newest.alias("_final"))
+               .select(*keys, "_bkt", F.last("_final", ignorenulls=True).over(before).alias("_carry")))
+    return (timed.withColumn("_near", F.last(value, ignorenulls=True).over(nearby)).join(carried, [*keys, "_bkt"])
+            .withColumn(out, F.coalesce("_near", "_carry")).drop("_bkt", "_near", "_carry"))
+
+
 def closest(df: DataFrame, keys: list[str], ts: str, value: Column, out: str, after: bool = False,
             own: bool = False, bucket_us: int = HOUR_US) -> DataFrame:
     """Add ``out``: the greatest ``value`` among rows of the key that come earlier than the row.

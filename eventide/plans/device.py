@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import drift, history
+from eventide.operators import appliance, drift, history
 from eventide.operators import messages as msg
 from eventide.operators import validation as val
-from eventide.sources.tables import read_table
+from eventide.session import scratch_path
+from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.runner import StreamRun
 
 SESSION_ID = 3004512619
 PAYLOAD_UID = "Appl.Option.RemainingTime"
@@ -116,19 +118,28 @@ def approx_active_appliances_per_day(spark: SparkSession, tables_dir: str) -> Da
     return msg.approx_active_per_day(msg.with_message(_lines(spark, tables_dir), ["vid", "corrupt"]))
 
 
-def appliance_latest_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest reported value of each appliance setting over the whole inbox."""
-    parsed = msg.with_instant(msg.with_message(_lines(spark, tables_dir),
-                                               ["vid", "resource", "evt_date_time"]))
-    return msg.latest_per_setting(msg.latest_value_reports(parsed)).select(
-        "vid", "uid", "value", "evt_time")
+def _keyed_table(spark: SparkSession, tables_dir: str, name: str, keys: list[str], upsert, run_dir: str | None) -> DataFrame:
+    """Merges the inbox files that landed since the last call with ``run_dir`` into a keyed table, and reads it."""
+    run = StreamRun(spark, run_dir or scratch_path(spark, name))
+    table = appliance.KeyedTable(spark, run.out, keys, upsert)
 
+    def start():
+        lines = stream_table(spark, tables_dir, "device_lines")
+        return lines.writeStream.foreachBatch(table.merge).option("checkpointLocation", run.checkpoint)
+    run.run(start)
+    return table.read()
 
-def appliance_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One registry row per appliance from its latest device information message."""
-    parsed = msg.with_instant(msg.with_message(_lines(spark, tables_dir),
-                                               ["vid", "resource", "evt_date_time", "ro_name"]))
-    return msg.latest_per_appliance(msg.registry_rows(parsed)).select(*msg.REGISTRY_COLUMNS)
+
+def appliance_latest_values(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Latest reported value of each appliance setting, from a table that each batch of inbox files is merged into."""
+    table = _keyed_table(spark, tables_dir, "latest-values", appliance.LATEST_KEY, appliance.merge_latest_values, run_dir)
+    return table.select("vid", "uid", "value", "evt_time")
+
+
+def appliance_registry(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """One registry row per appliance from its latest device information message, kept like the latest values."""
+    table = _keyed_table(spark, tables_dir, "registry", appliance.REGISTRY_KEY, appliance.merge_registry, run_dir)
+    return table.select(*msg.REGISTRY_COLUMNS)
 
 
 def appliance_value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +167,6 @@ def golden_outbox_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inbox_fanout_by_type(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every raw line to the folder of its resource (``_unrouted`` when it has none) and
     return the number of lines per folder, read back from what was written."""
-    from eventide.session import scratch_path
     from eventide.sources.sinks import read_fanout, write_fanout
     out_dir = out_dir or scratch_path(spark, "fanout")
     parsed = msg.parse_lines(_lines(spark, tables_dir))

@@ -40,7 +40,7 @@ def _enrich_stream(spark: SparkSession, tables_dir: str, mode: str, name: str, r
 
     def write(records: DataFrame, batch_id: int) -> None:
         records.persist()  # addresses are looked up before the records join them
-        (enr.enrich(records, nets, mode).select("key", *ENRICH_COLUMNS).write.mode("overwrite")
+        (enr.enrich(records, nets, mode).select("key", "timestamp", *ENRICH_COLUMNS).write.mode("overwrite")
          .partitionBy("out_topic").parquet(f"{run.out}/batch={batch_id:010d}"))
         records.unpersist()
 
@@ -61,6 +61,19 @@ def shopper_enrich_open_stream(spark: SparkSession, tables_dir: str, run_dir: st
     return _enrich_stream(spark, tables_dir, "open", "enrich-open", run_dir)
 
 
+def bad_event_recovery(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Rejected shopper events, given the last known location of their shopper where there is one.
+
+    They are read from the topic folders of the open enrichment and written, with their keys, to the folders
+    of the topics they now belong to.
+    """
+    run = run_dir or scratch_path(spark, "recovery")
+    shopper_enrich_open_stream(spark, tables_dir, f"{run}/enriched")
+    out = f"{run}/recovered"
+    enr.recover(spark.read.parquet(f"{run}/enriched/out")).write.mode("overwrite").partitionBy("out_topic").parquet(out)
+    return spark.read.parquet(out).select("partition", "offset", "error", "out_topic", "country_code", "city", "value")
+
+
 def geo_enrich_file_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Open enrichment of shopper events landing as files, one output folder per topic."""
     return _enrich_stream(spark, tables_dir, "open", "enrich-files", run_dir)
