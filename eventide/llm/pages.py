@@ -15,6 +15,17 @@ from eventide.llm.rows import with_columns
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset
 figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody
 tfoot thead tr ul""".split())
+#: Elements that may lack an end tag: which start tags end them, and which open elements shield them.
+UNCLOSED = {
+    "p": (BLOCKS - frozenset("body caption dd dt figcaption html li summary tbody tfoot thead tr".split()),
+          frozenset("button caption object td th".split())),
+    "li": (frozenset(["li"]), frozenset("menu ol ul".split())),
+    "dt": (frozenset("dd dt".split()), frozenset(["dl"])),
+    "dd": (frozenset("dd dt".split()), frozenset(["dl"])),
+    "td": (frozenset("tbody td tfoot th tr".split()), frozenset(["table"])),
+    "th": (frozenset("tbody td tfoot th tr".split()), frozenset(["table"])),
+    "tr": (frozenset("tbody tfoot tr".split()), frozenset(["table"])),
+}
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text no reader sees as text.
@@ -39,8 +50,8 @@ LABELLED = (
     (-1, 14, 0.1, 60, 0.0, 0, 0.0, 0), (-1, 45, 0.0, 70, 0.0, 30, 0.0, 0), (-1, 80, 0.0, 9, 0.0, 75, 0.0, 0),
     (-1, 6, 0.5, 35, 0.0, 3, 1.0, 0), (-1, 25, 0.0, 3, 0.9, 20, 0.1, 0), (-1, 110, 0.02, 50, 0.0, 4, 1.0, 0),
     (-1, 60, 0.0, 50, 0.0, 55, 0.0, 0), (-1, 20, 0.0, 100, 0.0, 90, 0.0, 0), (-1, 35, 0.0, 40, 0.0, 65, 0.0, 0),
-    (-1, 12, 0.0, 5, 0.0, 60, 0.0, 0), (-1, 90, 0.0, 30, 0.0, 45, 0.0, 0), (-1, 150, 0.0, 80, 0.0, 120, 0.0, 1),
-    (-1, 170, 0.0, 110, 0.0, 95, 0.0, 1), (-1, 210, 0.02, 90, 0.0, 140, 0.0, 1), (-1, 160, 0.6, 90, 0.5, 100, 0.7, 0),
+    (-1, 12, 0.0, 5, 0.0, 60, 0.0, 0), (-1, 90, 0.0, 30, 0.0, 45, 0.0, 0), (-1, 150, 0.0, 80, 0.0, 120, 0.0, 0),
+    (-1, 170, 0.0, 110, 0.0, 95, 0.0, 0), (-1, 210, 0.02, 90, 0.0, 140, 0.0, 0), (-1, 160, 0.6, 90, 0.5, 100, 0.7, 0),
     (-1, 3, 1.0, 2, 1.0, 140, 0.0, 0), (-1, 12, 0.0, 5, 0.0, 160, 0.0, 0), (-1, 40, 0.0, 60, 0.0, 130, 0.0, 0),
     (-1, 220, 0.0, 4, 1.0, 3, 1.0, 0), (-1, 175, 0.0, 6, 0.0, 8, 0.5, 0), (-1, 190, 0.8, 120, 0.9, 115, 0.8, 0),
     (-1, 120, 0.0, 90, 0.0, 110, 0.0, 0), (-1, 135, 0.0, 100, 0.0, 95, 0.0, 0), (-1, 95, 0.0, 125, 0.0, 140, 0.0, 0),
@@ -59,6 +70,14 @@ LABELLED = (
     (0, 1, 1.0, 1, 1.0, 1, 1.0, 0), (0, 3, 1.0, 40, 0.0, 4, 1.0, 0), (0, 18, 0.8, 5, 1.0, 6, 0.9, 0),
     (0, 5, 0.9, 0, 0.0, 30, 0.0, 0), (0, 30, 0.7, 50, 0.0, 12, 0.8, 0), (0, 2, 1.0, 80, 0.0, 70, 0.0, 0),
     (0, 4, 0.0, 2, 1.0, 3, 1.0, 0), (0, 6, 0.0, 3, 1.0, 0, 0.0, 0), (0, 5, 0.2, 6, 0.8, 2, 1.0, 0),
+    (0, 2, 0.0, 0, 0.0, 40, 0.0, 1), (0, 3, 0.0, 2, 1.0, 55, 0.0, 1), (0, 5, 0.0, 4, 1.0, 12, 0.0, 1), (0, 1, 0.0, 20, 0.0, 25, 0.0, 1),
+    (0, 1, 0.0, 9, 0.0, 11, 0.0, 1), (0, 4, 0.0, 1, 0.0, 14, 0.0, 1), (0, 2, 0.0, 16, 0.0, 1, 0.0, 1), (0, 6, 0.0, 12, 0.0, 3, 0.0, 1),
+    (0, 3, 0.0, 0, 0.0, 2, 1.0, 0), (0, 5, 0.0, 1, 1.0, 1, 1.0, 0), (0, 2, 0.0, 4, 1.0, 0, 0.0, 0), (0, 1, 0.0, 3, 1.0, 5, 1.0, 0),
+    (1, 5, 1.0, 3, 0.0, 40, 0.0, 1), (1, 8, 1.0, 2, 0.0, 0, 0.0, 1), (1, 2, 1.0, 1, 0.0, 6, 0.0, 1), (1, 14, 1.0, 30, 0.0, 12, 0.0, 1),
+    (1, 24, 1.0, 80, 0.0, 0, 0.0, 1), (1, 3, 1.0, 0, 0.0, 20, 0.0, 1), (1, 6, 1.0, 5, 1.0, 30, 0.0, 0), (1, 3, 1.0, 7, 1.0, 9, 0.0, 0),
+    (0, 150, 1.0, 12, 0.0, 160, 0.0, 0), (0, 1, 1.0, 12, 0.0, 30, 0.0, 0), (0, 8, 0.0, 75, 0.0, 5, 1.0, 1), (0, 30, 0.0, 0, 0.0, 2, 1.0, 1),
+    (0, 14, 0.0, 0, 0.0, 0, 0.0, 1), (1, 4, 0.0, 0, 0.0, 30, 0.0, 1), (0, 150, 0.0, 2, 1.0, 2, 1.0, 1), (0, 30, 0.0, 2, 1.0, 0, 0.0, 1),
+    (0, 1, 0.0, 0, 0.0, 0, 0.0, 0), (0, 8, 0.0, 0, 0.0, 0, 0.0, 0),
 )
 
 
@@ -80,11 +99,29 @@ class _Blocks(HTMLParser):
             self.blocks.append((self.zone, text.count(" ") + 1, self.linked, text))
         self.words, self.linked = [], 0
 
+    def end_unclosed(self, tag):
+        """Ends the open elements that a start tag ends without saying so."""
+        for name, (enders, shields) in UNCLOSED.items():
+            if tag in enders:
+                for n in range(len(self.open) - 1, -1, -1):
+                    if self.open[n][0] == name:
+                        self.leave(n)
+                        break
+                    if self.open[n][0] in shields:
+                        break
+
+    def leave(self, n):
+        """Closes the open elements from the ``n``-th on."""
+        _, self.zone, self.hidden = self.open[n]
+        del self.open[n:]
+        self.apart = self.apart if self.apart <= n else 0
+
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self.cut()
         elif tag in ("br", "td", "th"):
             self.words.append(" ")
+        self.end_unclosed(tag)
         if tag in VOID:
             return
         self.open.append((tag, self.zone, self.hidden))
@@ -112,9 +149,7 @@ class _Blocks(HTMLParser):
             if self.open[n][0] == tag:
                 if tag not in BLOCKS and any(x[0] in BLOCKS for x in self.open[n + 1:]):
                     break
-                _, self.zone, self.hidden = self.open[n]
-                del self.open[n:]
-                self.apart = self.apart if self.apart <= n else 0
+                self.leave(n)
                 break
 
     def handle_data(self, data):
@@ -124,7 +159,7 @@ class _Blocks(HTMLParser):
                 self.linked += len(data.split())
 
 
-def train_tree(rows: np.ndarray, depth: int = 6):
+def train_tree(rows: np.ndarray, depth: int = 8):
     """A decision tree over labelled rows, label last: (feature, limit, below, above), or a label.
 
     Splits where Gini impurity falls most; the first feature wins a tie.
