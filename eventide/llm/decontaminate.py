@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -25,10 +26,26 @@ def _seeds(df: DataFrame, *keep: str) -> DataFrame:
     """A row for each place ``at`` in ``words`` and each seed, with the hash of the words it looks at."""
     last = F.size("words") - SPAN
     places = df.select(*keep, "words", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at"))
-    return places.select(*keep, "at", F.explode(F.array(*[
+    return places.select(*keep, "words", "at", F.explode(F.array(*[
         F.xxhash64(F.lit(n), *[F.get("words", F.col("at") + i) for i in seed]) for n, seed in enumerate(SEEDS)])).alias("seed"))
 
 
+def _first_places(seeds: DataFrame, key: str, slack: int) -> DataFrame:
+    """(key, seed, at): of places with the same words up to ``slack`` before and after the seed, the first.
+
+    All windows around such places are alike, so one of them stands for the others. Without this, two
+    texts that repeat one word would meet in as many rows as the product of their lengths.
+    """
+    before = F.least(F.col("at"), F.lit(slack))
+    around = F.xxhash64(before, F.slice("words", F.col("at") - before + 1, before + SPAN + slack))
+    return seeds.groupBy(key, "seed", around.alias("around")).agg(F.min("at").alias("at")).drop("around")
+
+
+def _let(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of a value that is computed once, however often the result reads it."""
+    return F.get(F.transform(F.array(value), result), F.lit(0))
+
+
 def find_overlaps(docs: DataFrame, tests: DataFrame, id: str = "doc_id", text: str = "text",
                   test_id: str = "item_id", test_text: str = "text", words: int = 13,
                   least: float = 0.8) -> DataFrame:
@@ -37,7 +54,8 @@ def find_overlaps(docs: DataFrame, tests: DataFrame, id: str = "doc_id", text: s
     A seed hashes six of eight neighbouring words. Where a document and an item share seeds at one
     offset, the item is laid over the document's words there. The pair is reported if at least the
     share ``least`` of the words are the same, either from the first shared seed to the last or in any
-    ``words`` neighbouring words around them (the whole item if it is shorter). Items of fewer than eight words are too
+    ``words`` neighbouring words around them (the whole item if it is shorter). Where a text repeats itself, the
+    first of its equal passages is judged, and ``n_words`` may fall short of all that agrees. Items of fewer than eight words are too
     short to tell and are never reported; null texts have no words. Repeated rows of either table
     give one row. Test seeds go out by broadcast, in several passes if they are many.
     """
@@ -47,9 +65,14 @@ def find_overlaps(docs: DataFrame, tests: DataFrame, id: str = "doc_id", text: s
     total = tests.agg(F.sum(F.size("words")) * len(SEEDS)).first()[0] or 0
     passes = int(total // SEEDS_IN_A_PASS + 1)
 
+    slack = max(words, SPAN) - SPAN
+
     def hits(part: int) -> DataFrame:
-        seeds = _seeds(tests.where(F.pmod("item", F.lit(passes)) == part).dropDuplicates(["item"]), "item")
-        return _seeds(docs.select("doc", word_list(F.col("text")).alias("words")), "doc").join(F.broadcast(seeds.withColumnRenamed("at", "place")), "seed")
+        items = tests.where(F.pmod("item", F.lit(passes)) == part).dropDuplicates(["item"])
+        seeds = _first_places(_seeds(items, "item"), "item", slack).withColumnRenamed("at", "place")
+        read = _seeds(docs.select("doc", word_list(F.col("text")).alias("words")), "doc")
+        known = read.join(F.broadcast(seeds.select("seed").distinct()), "seed", "left_semi")
+        return _first_places(known, "doc", slack).join(F.broadcast(seeds), "seed")
 
     found = (reduce(DataFrame.unionByName, map(hits, range(passes)))
              .groupBy("doc", "item", (F.col("at") - F.col("place")).alias("offset"))
@@ -60,18 +83,19 @@ def find_overlaps(docs: DataFrame, tests: DataFrame, id: str = "doc_id", text: s
                     F.greatest(F.col("first") + SPAN - window, F.lit(0)).alias("begin"),
                     F.least(F.col("end") - SPAN + window, F.size("words")).alias("stop")))
     both = laid.join(docs.withColumnRenamed("doc", "of"), F.col("doc").eqNullSafe(F.col("of")))
-    both = both.withColumn("words", word_list(F.col("text")))
-    both = both.withColumn("same", F.transform(F.sequence("begin", F.col("stop") - 1), lambda i: F.get("passage", i).eqNullSafe(
-        F.when(F.col("offset") + i >= 0, F.get("words", F.col("offset") + i)))))
-
-    def judged(start: Column, length: Column) -> Column:
-        same = F.size(F.filter(F.slice("same", start + 1, length), lambda x: x))
-        return F.struct((same / length).alias("agreement"), length.alias("n_words"))
-
-    length = F.col("end") - F.col("first")
-    whole = judged(F.col("first") - F.col("begin"), length)
-    windows = F.transform(F.sequence(F.lit(0), F.size("same") - F.col("window")), lambda i: judged(i, F.col("window")))
-    best = F.when((length >= F.col("window")) & (whole["agreement"] >= least), whole).otherwise(F.array_max(windows))
-    return (both.select("doc", "test", best.alias("best"))
+
+    def judged(same: Column, start: Column, length: Column) -> Column:
+        right = F.size(F.filter(F.slice(same, start + 1, length), lambda x: x))
+        return F.struct((right / length).alias("agreement"), length.alias("n_words"))
+
+    def best(same: Column) -> Column:
+        length = F.col("end") - F.col("first")
+        windows = F.transform(F.sequence(F.lit(0), F.size(same) - F.col("window")), lambda i: judged(same, i, F.col("window")))
+        return _let(judged(same, F.col("first") - F.col("begin"), length), lambda whole: F.when(
+            (length >= F.col("window")) & (whole["agreement"] >= least), whole).otherwise(F.array_max(windows)))
+
+    same = _let(word_list(F.col("text")), lambda own: F.transform(F.sequence("begin", F.col("stop") - 1), lambda i: F.get(
+        "passage", i).eqNullSafe(F.when(F.col("offset") + i >= 0, F.get(own, F.col("offset") + i)))))
+    return (both.select("doc", "test", _let(same, best).alias("best"))
             .where(F.col("best.agreement") >= least).groupBy("doc", "test").agg(F.max("best").alias("best"))
             .select(F.col("doc").alias(id), F.col("test").alias(test_id), "best.n_words", "best.agreement"))
