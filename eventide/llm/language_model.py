@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.rows import small_batches, with_columns
-from eventide.llm.wordblocks import BLOCK_BYTES, Codes, annotate_by_word, numbered, summarise_words
+from eventide.llm.wordblocks import BLOCK_BYTES, Codes, annotate_by_word, ask_words, numbered, summarise_words
 from eventide.session import scratch_path
 
 #: The most frequent words, which the network tells apart; others share a symbol for each class.
@@ -26,8 +26,6 @@ HIDDEN = 24
 WINDOW, LANES, PIECE = 24, 256, 250_000
 #: Times that the weights of all tasks are averaged in one pass over the training texts.
 ROUNDS = 8
-#: Symbols to train on: smaller corpora are read again for it, up to three times in all.
-ENOUGH = 3_000_000
 
 
 def words_of(text: str) -> list[bytes]:
@@ -68,8 +66,8 @@ def _totals(tables: list[pa.Table]) -> tuple[list[bytes], np.ndarray, np.ndarray
     return coded.dictionary, np.bincount(codes, rows.column("n").to_numpy(), len(coded.dictionary)).astype(np.int64), codes
 
 
-def vocabulary(df: DataFrame, text: str, train: str) -> Vocabulary:
-    """Word counts over all rows whose column ``train`` is true."""
+def vocabulary(df: DataFrame, asked: DataFrame, train: str) -> Vocabulary:
+    """Word counts over all rows of ``df`` whose column ``train`` is true, from the words that its blocks ask about."""
     # frequent words fall evenly on the buckets, so each sends four times its share
     buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most = min(FREQUENT, 20 + 4 * FREQUENT // buckets)
@@ -86,8 +84,7 @@ def vocabulary(df: DataFrame, text: str, train: str) -> Vocabulary:
                          "n": np.concatenate([counts[top], sums[0]]), "class": np.concatenate([none, np.arange(CLASSES)]),
                          "distinct": np.concatenate([none, sums[1]])})
 
-    found = summarise_words(df, text, words_of, summary, "word binary, n long, class long, distinct long",
-                            _counted(train), [text, train]).persist()
+    found = summarise_words(asked, summary, "word binary, n long, class long, distinct long").persist()
     top = found.where("word is not null").orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     sums = {r["class"]: r for r in found.where("word is null").groupBy("class").agg(
         F.sum("n").alias("n"), F.sum("distinct").alias("distinct")).collect()}
@@ -136,39 +133,49 @@ class Network:
 
     def output(self, h, targets, grads=None):
         """Natural log-probabilities of the targets; with ``grads``, also the slope by the state."""
-        p, of = self.p, self.of[targets]
-        logits = h @ p["c"] + p["cb"]
-        logits -= logits.max(axis=1, keepdims=True)
-        odds = np.exp(logits)
-        total = odds.sum(axis=1)
-        rows = np.arange(len(targets))
-        out = logits[rows, of] - np.log(total)
+        # a column for each target, so that sums over symbols run over whole rows
+        p, of, state = self.p, self.of[targets], np.ascontiguousarray(h.T)
+        odds = p["c"].T @ state
+        odds += p["cb"][:, None]
+        odds -= odds.max(axis=0)
+        columns = np.arange(len(targets))
+        out = odds[of, columns]
+        np.exp(odds, out=odds)
+        total = odds.sum(axis=0)
+        out -= np.log(total)
         slope = None
         if grads is not None:
-            error = odds / total[:, None]
-            error[rows, of] -= 1
-            grads["c"] += h.T @ error
-            grads["cb"] += error.sum(axis=0)
-            slope = error @ p["c"].T
-        order = np.argsort(of, kind="stable")
+            odds /= total
+            odds[of, columns] -= 1
+            grads["c"] += state @ odds.T
+            grads["cb"] += odds.sum(axis=1)
+            slope = p["c"] @ odds
+        order = np.argsort(of.astype(np.int16), kind="stable")
         bounds = np.searchsorted(of[order], np.arange(len(self.starts)))
+        state, own = np.take(state, order, axis=1), targets[order]
+        gain, back = np.zeros(len(order), np.float32), np.zeros_like(state)
         for n, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
             lo, hi = int(self.starts[n]), int(self.starts[n + 1])
             if a == b or hi - lo == 1:
                 continue
-            at = order[a:b]
-            logits = h[at] @ p["w"][lo:hi].T + p["wb"][lo:hi]
-            logits -= logits.max(axis=1, keepdims=True)
-            odds = np.exp(logits)
-            total = odds.sum(axis=1)
-            own, rows = targets[at] - lo, np.arange(b - a)
-            out[at] += logits[rows, own] - np.log(total)
+            odds = p["w"][lo:hi] @ state[:, a:b]
+            odds += p["wb"][lo:hi, None]
+            odds -= odds.max(axis=0)
+            at = own[a:b] - lo, columns[:b - a]
+            gain[a:b] = odds[at]
+            np.exp(odds, out=odds)
+            total = odds.sum(axis=0)
+            gain[a:b] -= np.log(total)
             if grads is not None:
-                error = odds / total[:, None]
-                error[rows, own] -= 1
-                grads["w"][lo:hi] += error.T @ h[at]
-                grads["wb"][lo:hi] += error.sum(axis=0)
-                slope[at] += error @ p["w"][lo:hi]
+                odds /= total
+                odds[at] -= 1
+                grads["w"][lo:hi] += odds @ state[:, a:b].T
+                grads["wb"][lo:hi] += odds.sum(axis=1)
+                back[:, a:b] = p["w"][lo:hi].T @ odds
+        out[order] += gain
+        if grads is not None:
+            slope[:, order] += back
+            slope = np.ascontiguousarray(slope.T)
         return out, slope
 
     def train(self, streams: Iterable[np.ndarray], rate: float) -> int:
@@ -214,14 +221,15 @@ class Network:
             d_held = d_new @ self.p["v"].T
             d_gates = np.concatenate([back * (new - before) * update * (1 - update),
                                       d_held * before * reset * (1 - reset)], axis=1)
-            grads["v"] += (reset * before).T @ d_new
-            grads["u"] += before.T @ d_gates
             inputs.append(np.concatenate([d_gates, d_new], axis=1))
             back = back * (1 - update) + d_held * reset + d_gates @ self.p["u"].T
+        inputs = np.concatenate(inputs[::-1])
+        grads["u"] += np.concatenate([before for _, before, *_ in saved]).T @ inputs[:, :2 * HIDDEN]
+        grads["v"] += np.concatenate([reset * before for _, before, _, reset, _ in saved]).T @ inputs[:, 2 * HIDDEN:]
         read = symbols[:-1].ravel()
         order = np.argsort(read, kind="stable")
         seen, starts = np.unique(read[order], return_index=True)
-        grads["x"][seen] = np.add.reduceat(np.concatenate(inputs[::-1])[order], starts)
+        grads["x"][seen] = np.add.reduceat(inputs[order], starts)
         return h, {k: g * np.float32(50 / symbols[1:].size) for k, g in grads.items()}
 
     def score(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -282,8 +290,8 @@ def _pieces(df: DataFrame, text: str, known: Vocabulary) -> DataFrame:
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
-def fit(df: DataFrame, text: str, known: Vocabulary, rate: float = 0.01) -> Network:
-    """A network trained on every text of ``df``.
+def fit(df: DataFrame, text: str, known: Vocabulary, rate: float = 0.01, passes: int = 1) -> Network:
+    """A network trained on every text of ``df``, ``passes`` times.
 
     In each round all tasks start from the same weights, and each trains on its share of the round's
     texts. The next round starts from their mean, weighted by the symbols read. Sums are of whole
@@ -293,8 +301,7 @@ def fit(df: DataFrame, text: str, known: Vocabulary, rate: float = 0.01) -> Netw
     if not known.texts:
         return network
     pieces = _pieces(df, text, known)
-    rounds = sorted(r["round"] for r in pieces.select("round").distinct().collect())
-    rounds *= min(3, -(-ENOUGH // known.tokens))
+    rounds = sorted(r["round"] for r in pieces.select("round").distinct().collect()) * passes
     unit = 1 << 16
 
     def round_of(shared, rate):
@@ -330,20 +337,21 @@ def fit(df: DataFrame, text: str, known: Vocabulary, rate: float = 0.01) -> Netw
     return network
 
 
-def score_texts(df: DataFrame, train: str, text: str = "text") -> DataFrame:
+def score_texts(df: DataFrame, train: str, text: str = "text", passes: int = 1) -> DataFrame:
     """``df`` with log10 probabilities of each whole text under the model and under word counts.
 
     New columns: ``n_tokens``, words and one end; ``n_known``, those seen in training;
     ``train_tokens``; ``base_score``, by smoothed word counts; ``score``, by the network. It predicts
     a word's class from its ending, then the word; a word beyond the ``FREQUENT`` ones shares its
     class's symbol in proportion to its smoothed count. Both the counts and the network's weights are
-    learned from all rows whose boolean column ``train`` is true. A null or empty text is its end alone.
+    learned from all rows whose boolean column ``train`` is true, the weights in ``passes`` over their texts. A null or empty text is its end alone.
     A null in ``train`` is false. Without training rows every word has the same count, none.
     """
     new = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     df = df.drop(*new).withColumn(train, F.coalesce(F.col(train), F.lit(False)))
-    known = vocabulary(df, text, train)
-    network = fit(df.where(F.col(train)), text, known)
+    asked = ask_words(df, text, words_of, _counted(train), [text, train], 2 * BLOCK_BYTES)
+    known = vocabulary(df, asked, train)
+    network = fit(df.where(F.col(train)), text, known, passes=passes)
     shared = df.sparkSession.sparkContext.broadcast((known, network))  # a few hundred kilobytes
 
     def resolve(asked):
@@ -379,4 +387,4 @@ def score_texts(df: DataFrame, train: str, text: str = "text") -> DataFrame:
 
     schema = with_columns(df, "n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return annotate_by_word(df, text, words_of, resolve, annotate, schema, _counted(train), [text, train],
-                            2 * BLOCK_BYTES)
+                            2 * BLOCK_BYTES, asked)

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from eventide.llm.rows import small_batches
+from eventide.llm.rows import saved, small_batches
 
 #: Text of a block in bytes: large blocks repeat more of their words, small ones need less memory.
 BLOCK_BYTES = 8 << 20
@@ -113,11 +113,14 @@ def _asked(df, text, split, count, ask, block_bytes):
     return index, df.select(*(ask or [text])).mapInArrow(send, "bucket int, block long, asked binary")
 
 
-def summarise_words(df: DataFrame, text: str, split: Callable[[str], list], summary: Callable[[list[pa.Table]], pa.Table],
-                    schema: str, count: Callable[[pa.Table], np.ndarray] | None = None, ask: list[str] | None = None,
-                    block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """What ``summary`` returns for the words of each bucket; arguments as for ``annotate_by_word``."""
-    _, asked = _asked(df, text, split, count, ask, block_bytes)
+def ask_words(df: DataFrame, text: str, split: Callable[[str], list], count: Callable[[pa.Table], np.ndarray] | None = None,
+              ask: list[str] | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The words that all blocks ask about, written once for several uses; arguments as for ``annotate_by_word``."""
+    return saved(_asked(df, text, split, count, ask, block_bytes)[1], "asked")
+
+
+def summarise_words(asked: DataFrame, summary: Callable[[list[pa.Table]], pa.Table], schema: str) -> DataFrame:
+    """What ``summary`` returns for the words of each bucket of ``ask_words``."""
     return asked.groupBy("bucket").applyInArrow(lambda group: summary([thaw(x) for x in group.column("asked")]), schema)
 
 
@@ -125,7 +128,7 @@ def annotate_by_word(df: DataFrame, text: str, split: Callable[[str], list],
                      resolve: Callable[[list[pa.Table]], list[pa.Table]],
                      annotate: Callable[[pa.Table, pa.Table, np.ndarray, np.ndarray], pa.Table], schema: StructType,
                      count: Callable[[pa.Table], np.ndarray] | None = None, ask: list[str] | None = None,
-                     block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                     block_bytes: int = BLOCK_BYTES, asked: DataFrame | None = None) -> DataFrame:
     """Rows of ``df`` with what their words look up to.
 
     ``split`` cuts a text into words (strings or bytes). ``resolve`` gets the words of one bucket as a
@@ -134,8 +137,10 @@ def annotate_by_word(df: DataFrame, text: str, split: Callable[[str], list],
     the texts in their order, and the bounds of the texts in that list; it returns rows of ``schema``.
     With ``count``, which says how often a row's words count, words are sent with their sum in the column
     ``n``; it sees the columns ``ask``. There are as many buckets as shuffle partitions.
+    ``asked`` is what ``ask_words`` returned for the same arguments, if it was called before.
     """
-    index, asked = _asked(df, text, split, count, ask, block_bytes)
+    index, words = _asked(df, text, split, count, ask, block_bytes)
+    asked = words if asked is None else asked
 
     def answer(group: pa.Table) -> pa.Table:
         found = resolve([thaw(x) for x in group.column("asked")])
