@@ -1,11 +1,12 @@
-"""Keyed state of the event-time streams: typed lists and values, with a timer for each thing that falls due.
+"""Keyed state of the event-time streams: typed lists and values, with one timer for what a key has due next.
 
 A row is *final* once the horizon, the watermark less an optional hold, has passed it: no earlier
 row of its key is folded after that. Results come from final rows alone, in event order, so they do
 not depend on how the input is cut into batches. A row that arrives behind the horizon is not folded.
 It leaves as a row of its own, with its time in ``late_us``, and ``eventide.streaming.repair`` puts its visit right.
 
-New rows are appended to their key's state; nothing else of it is rewritten until a timer fires.
+New rows are appended to their key's state; nothing else of it is rewritten until its timer fires, which
+finishes all that is due by then. So a key's state is read once a batch, however many visits it holds.
 Times are epoch microseconds. Rows without a key only move the watermark.
 """
 
@@ -33,6 +34,7 @@ class Keyed(StatefulProcessor):
 
     def init(self, handle) -> None:
         self.handle = handle
+        self.due = handle.getValueState("due", "at long")
         self.make = Row(*self.output.names)
         self.open()
 
@@ -44,8 +46,15 @@ class Keyed(StatefulProcessor):
         return timer_values.getCurrentWatermarkInMs() * 1000 - self.hold_us
 
     def wake_after(self, t: int) -> None:
-        """Fires a timer once the horizon has passed ``t``."""
-        self.handle.registerTimer((t + self.hold_us) // 1000 + 1)
+        """Fires the key's timer once the horizon has passed ``t``, unless it is set to fire earlier."""
+        at = (t + self.hold_us) // 1000 + 1
+        due = self.due.get()
+        if due and due[0] <= at:
+            return
+        if due:
+            self.handle.deleteTimer(due[0])
+        self.handle.registerTimer(at)
+        self.due.update((at,))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         if key[0] is None:
@@ -62,6 +71,7 @@ class Keyed(StatefulProcessor):
                 yield self.make(key[0], *result, None)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        self.due.clear()
         for result in self.finish(self.horizon(timerValues)):
             yield self.make(key[0], *result, None)
 
@@ -77,7 +87,7 @@ class Keyed(StatefulProcessor):
         raise NotImplementedError
 
     def finish(self, horizon: int) -> Iterator[tuple]:
-        """Final results once ``horizon`` is reached."""
+        """Final results once ``horizon`` is reached. Sets the timer for what is left."""
         raise NotImplementedError
 
 
@@ -116,8 +126,7 @@ class Carts(Keyed):
 
     def take(self, fresh):
         self.waiting.appendList(fresh)
-        for visit in visits_of(fresh, self.gap_us):
-            self.wake_after(visit[-1][0] + self.gap_us)
+        self.wake_after(visits_of(fresh, self.gap_us)[0][-1][0] + self.gap_us)
         return iter(())
 
     def finish(self, horizon):
@@ -125,6 +134,8 @@ class Carts(Keyed):
         closed = [visit for visit in visits if visit[-1][0] + self.gap_us < horizon]
         if closed:
             replace(self.waiting, [event for visit in visits[len(closed):] for event in visit])
+        if len(closed) < len(visits):
+            self.wake_after(visits[len(closed)][-1][0] + self.gap_us)
         for visit in closed:
             cart: list[str] = []
             for *_, event, items in visit:
@@ -151,13 +162,11 @@ class Visits(Keyed):
                 first, last, n, shown = begin, max(end, last), count + n, before or shown
             merged.append((first, last, n, shown))
         self.visits.put(merged)
-        for first, last, _, _ in merged:
-            if last >= fresh[0][0]:
-                self.wake(first, last)
+        self.wake_after(min(map(self.next_due, merged)))
         return self.running(merged[-1])
 
-    def wake(self, first: int, last: int) -> None:
-        self.wake_after(last + self.gap_us)
+    def next_due(self, visit: tuple) -> int:
+        return visit[1] + self.gap_us
 
     def running(self, newest: tuple) -> Iterator[tuple]:
         return iter(())
@@ -181,6 +190,8 @@ class Sessions(Visits):
         closed = [v for v in visits if v[1] + self.gap_us < horizon]
         if closed:
             replace(self.visits, visits[len(closed):])
+        if len(closed) < len(visits):
+            self.wake_after(self.next_due(visits[len(closed)]))
         for visit in closed:
             yield self.row(visit, True)
 
@@ -190,9 +201,9 @@ class Presence(Visits):
 
     results = "at_us long, active boolean"
 
-    def wake(self, first, last):
-        self.wake_after(first)
-        self.wake_after(last + self.gap_us)
+    def next_due(self, visit):
+        first, last, _, shown = visit
+        return last + self.gap_us if shown else first
 
     def finish(self, horizon):
         visits, rest, found = sorted(map(tuple, self.visits.get())), [], []
@@ -205,6 +216,8 @@ class Presence(Visits):
                 rest.append((first, last, n, shown or first < horizon))
         if rest != visits:
             replace(self.visits, rest)
+        if rest:
+            self.wake_after(min(map(self.next_due, rest)))
         return iter(found)
 
 
@@ -225,9 +238,7 @@ class Readings(Keyed):
 
     def take(self, fresh):
         self.waiting.appendList(fresh)
-        self.wake_after(fresh[-1][0])
-        if self.gap_us is not None:
-            self.wake_after(fresh[-1][0] + self.gap_us)
+        self.wake_after(fresh[0][0])
         return iter(())
 
     def finish(self, horizon):
@@ -251,6 +262,10 @@ class Readings(Keyed):
         elif final:
             self.run.update((n, last))
             self.window.put(window)
+        if len(final) < len(events):
+            self.wake_after(events[len(final)][0])
+        elif self.gap_us is not None and last + self.gap_us >= horizon:
+            self.wake_after(last + self.gap_us)
 
     def slide(self, window: list[tuple], event: tuple) -> list[tuple]:
         """The first ``size`` readings."""

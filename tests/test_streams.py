@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import jsonx, text
 from eventide.plans import keyed, streams
+from eventide.streaming import processors
 
 TWINS = [("cart_events", streams.abandoned_carts_stream, keyed.abandoned_carts),
          ("user_actions", streams.user_presence_stream, keyed.user_presence),
@@ -86,6 +87,61 @@ def test_sessions_run_until_they_close(spark, tmp_path):
     assert updates() == {("a", 2): 1, ("b", 1): 1, ("a", 3): 1}
 
 
+class Held:
+    """State and timers of one key, in memory. Counts how often a list is read."""
+
+    def __init__(self):
+        self.timers, self.reads = set(), 0
+        self.registerTimer, self.deleteTimer = self.timers.add, self.timers.discard
+
+    def getListState(self, name, schema):
+        held = self
+
+        class Rows(list):
+            def get(self):
+                held.reads += 1
+                return iter(list(self))
+
+            def put(self, rows):
+                self[:] = rows
+            appendList = list.extend
+        return Rows()
+
+    def getValueState(self, name, schema):
+        class Value:
+            value = None
+            get = lambda self: self.value
+            exists = lambda self: self.value is not None
+            update = lambda self, value: setattr(self, "value", value)
+            clear = lambda self: setattr(self, "value", None)
+        return Value()
+
+    def getCurrentWatermarkInMs(self):
+        return self.watermark
+
+    def results(self, job, watermark):
+        """What the timers behind a watermark give, each fired once."""
+        self.watermark, found = watermark, []
+        for at in sorted(t for t in self.timers if t <= watermark):
+            found += job.handleExpiredTimer(("k",), self, None)
+            self.timers.discard(at)
+        return found
+
+
+@pytest.mark.parametrize("kind", [processors.Carts, processors.Sessions, processors.Presence])
+def test_many_visits_are_closed_by_few_reads(spark, kind):
+    job, held, visits = kind(10_000_000), Held(), 200
+    job.init(held)
+    held.watermark = 0
+    rows = [{"t": n * 60_000_000, "partition": 0, "offset": n, "event": "SHOPPER_ADDED_ITEM_TO_CART", "items": [str(n)]}
+            for n in range(visits)]
+    list(job.handleInputRows(("k",), rows, held))
+    found = held.results(job, visits * 30_000)  # half of them
+    found += held.results(job, visits * 60_000)
+    assert len(set(map(str, found))) == len(found) == visits * (2 if kind is processors.Presence else 1)
+    assert held.reads <= 3 and not held.timers
+
+
 def test_only_one_object_is_readable(spark):
     good = ['{"a":1}', ' {"a":3.0}\n']
     bad = ['{"a":1}}', '{"a":1} {"b":2}', '{"a":1},{"b":2}', '{"a":1', "[1]", "null", "", None]
