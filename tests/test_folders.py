@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from eventide.plans import keyed, stages, streams, trips
+from eventide.plans import device, keyed, stages, streams, trips
 from eventide.sources.inbox import inbox_lines
 
 
@@ -41,6 +41,22 @@ def test_folder_split_resumes(spark, tmp_path):
     assert Counter(r.value for r in inbox_lines(spark, str(inbox)).collect()) == Counter([*first, kept])
 
 
+def test_validation_writes_lines_without_holding_them(spark, odd_dir, tmp_path, monkeypatch):
+    def held(self, *args):
+        raise AssertionError("a batch is held, whole lines and all")
+    monkeypatch.setattr(type(spark.range(1)), "persist", held)
+    columns = ["file_name", "line_no", "valid", "errors", "ro_profil", "resource"]
+    rows = lambda df: Counter(map(str, df.select(*columns).collect()))
+    expected = rows(device.inbox_validation_report(spark, odd_dir))
+    for _ in range(2):  # the second call reads nothing anew
+        assert rows(streams.inbox_validation_stream(spark, odd_dir, run_dir=f"{tmp_path}/run")) == expected
+    folder = lambda name: spark.read.parquet(f"{tmp_path}/run/out/outcome={name}")
+    accepted, quarantine = folder("accepted"), folder("quarantine")
+    assert accepted.where("not valid or value is null or raw is not null").isEmpty()
+    assert quarantine.where("valid or value is not null").isEmpty()
+    assert rows(accepted) + rows(quarantine) == expected
+
+
 def test_word_frequencies(spark, data_dir):
     words, docs = Counter(), Counter()
     for r in spark.read.parquet(f"{data_dir}/documents.parquet").select("text").collect():
