@@ -41,6 +41,20 @@ def test_folder_split_resumes(spark, tmp_path):
     assert Counter(r.value for r in inbox_lines(spark, str(inbox)).collect()) == Counter([*first, kept])
 
 
+def test_few_tasks_list_many_folders(spark, tmp_path):
+    for n in range(100):
+        (tmp_path / f"{n}").mkdir()
+        (tmp_path / f"{n}" / "a.json").write_text("{}\n")
+    sc = spark.sparkContext
+    sc.setJobGroup("listing", "lists an inbox")
+    lines = inbox_lines(spark, str(tmp_path), stream=True)
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    found = [sc.statusTracker().getStageInfo(stage).numTasks for job in sc.statusTracker().getJobIdsForGroup("listing")
+             for stage in sc.statusTracker().getJobInfo(job).stageIds]
+    assert lines.isStreaming and found and max(found) <= 4 * sc.defaultParallelism
+    assert inbox_lines(spark, str(tmp_path)).count() == 100
+
+
 def test_validation_writes_lines_without_holding_them(spark, odd_dir, tmp_path, monkeypatch):
     def held(self, *args):
         raise AssertionError("a batch is held, whole lines and all")
