@@ -55,20 +55,29 @@ def test_few_tasks_list_many_folders(spark, tmp_path):
     assert inbox_lines(spark, str(tmp_path)).count() == 100
 
 
-def test_validation_writes_lines_without_holding_them(spark, odd_dir, tmp_path, monkeypatch):
+def test_validation_writes_lines_without_holding_them(spark, tmp_path, monkeypatch):
+    # made-up lines: valid ones of two types, the first twice, then a short id, a cut line and a blank one
+    good = ('{"VID":"v1","messageKey":"k","ROProfil":"p","EvtDateTime":"t","Document":{"sID":1,"msgID":2,'
+            '"resource":"/ci/info","data":[]}}')
+    values = [good, good, good.replace("/ci/info", "/ro/values"), good.replace('"v1"', '"v"'), good[:-1], ""]
+    (spark.createDataFrame([("a", n, x, datetime(2026, 3, 1)) for n, x in enumerate(values)],
+                           "file_name string, line_no int, value string, landed_at timestamp")
+     .write.parquet(f"{tmp_path}/device_lines.parquet"))
+
     def held(self, *args):
         raise AssertionError("a batch is held, whole lines and all")
     monkeypatch.setattr(type(spark.range(1)), "persist", held)
     columns = ["file_name", "line_no", "valid", "errors", "ro_profil", "resource"]
     rows = lambda df: Counter(map(str, df.select(*columns).collect()))
-    expected = rows(device.inbox_validation_report(spark, odd_dir))
+    expected = rows(device.inbox_validation_report(spark, str(tmp_path)))
     for _ in range(2):  # the second call reads nothing anew
-        assert rows(streams.inbox_validation_stream(spark, odd_dir, run_dir=f"{tmp_path}/run")) == expected
+        assert rows(streams.inbox_validation_stream(spark, str(tmp_path), run_dir=f"{tmp_path}/run")) == expected
     folder = lambda name: spark.read.parquet(f"{tmp_path}/run/out/outcome={name}")
     accepted, quarantine = folder("accepted"), folder("quarantine")
     assert accepted.where("not valid or value is null or raw is not null").isEmpty()
     assert quarantine.where("valid or value is not null").isEmpty()
     assert rows(accepted) + rows(quarantine) == expected
+    assert [accepted.count(), sorted(r.raw for r in quarantine.collect())] == [3, sorted(values[3:])]
 
 
 def test_word_frequencies(spark, data_dir):
